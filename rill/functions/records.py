@@ -14,7 +14,7 @@ Formats:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rill.functions.text import WS
@@ -34,6 +34,23 @@ LABEL = rf"^{WS}*([+-]?[0-9]+)(?:\.[0-9]+)?{WS}*\z"
 VECTOR_TYPE = "array<double>"
 
 
+def _per_context(build):
+    """Memoise a Column builder per SparkContext.
+
+    Building a Column costs one JVM round trip per function call, and the parsers use hundreds;
+    the result is an unresolved expression that any DataFrame can reuse, so it is built once.
+    """
+    cache: dict = {}
+
+    def cached(*args):
+        from pyspark import SparkContext
+        key = (id(SparkContext._active_spark_context),) + args
+        if key not in cache:
+            cache[key] = build(*args)
+        return cache[key]
+    return cached
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (the six characters of ``WS`` only)."""
     return F.regexp_replace(c, rf"^{WS}+|{WS}+\z", "")
@@ -50,17 +67,23 @@ def _finite(vec: Column) -> Column:
     return F.forall(vec, lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
 
 
-def parse_vector(text: Column, dim: int) -> Column:
-    """struct<features array<double>, error string> for a dense or sparse vector text."""
-    t = strip_ws(text)
-    is_dense = t.rlike(DENSE)
-    is_sparse = t.rlike(SPARSE)
-    dense = _numbers(F.regexp_extract(t, DENSE, 1))
-    size = F.regexp_extract(t, SPARSE, 1).try_cast("int")
+@_per_context
+def _vector_stages(col: str, dim: int, features: str, error: str) -> tuple:
+    """Column stages of the vector parser (see ``with_vector``)."""
+    stages: list = []
+    t, kind = F.col("_v_text"), F.col("_v_kind")
+    size, idx, vals, dense = F.col("_v_size"), F.col("_v_idx"), F.col("_v_vals"), F.col("_v_dense")
+    stages.append({"_v_text": strip_ws(F.col(col))})
+    stages.append({"_v_kind": F.when(t.rlike(DENSE), F.lit("dense")).when(
+        t.rlike(SPARSE), F.lit("sparse"))})
     idx_text = F.regexp_extract(t, SPARSE, 2)
-    idx = F.when(strip_ws(idx_text) == "", F.array().cast("array<int>")).otherwise(
-        F.transform(F.split(idx_text, ","), lambda p: strip_ws(p).try_cast("int")))
-    vals = _numbers(F.regexp_extract(t, SPARSE, 3))
+    stages.append({
+        "_v_dense": _numbers(F.when(kind == "dense", F.regexp_extract(t, DENSE, 1))),
+        "_v_size": F.when(kind == "sparse", F.regexp_extract(t, SPARSE, 1)).try_cast("int"),
+        "_v_idx": F.when(kind == "sparse", F.when(strip_ws(idx_text) == "", F.array().cast("array<int>"))
+                         .otherwise(F.transform(F.split(idx_text, ","), lambda p: strip_ws(p).try_cast("int")))),
+        "_v_vals": _numbers(F.when(kind == "sparse", F.regexp_extract(t, SPARSE, 3))),
+    })
     sparse_ok = (
         size.isNotNull()
         & (F.size(idx) == F.size(vals))
@@ -71,40 +94,81 @@ def parse_vector(text: Column, dim: int) -> Column:
         F.sequence(F.lit(0), F.lit(dim - 1)),
         lambda i: F.coalesce(F.get(vals, F.array_position(idx, i).cast("int") - 1), F.lit(0.0)),
     )
-    vec = F.when(is_dense, dense).when(is_sparse & sparse_ok & (size == dim), densified)
-    vec_size = F.when(is_dense, F.size(dense)).otherwise(size)
-    error = (
+    stages.append({
+        "_v_ok": F.when(kind == "sparse", sparse_ok),
+        "_v_n": F.when(kind == "dense", F.size(dense)).otherwise(size),
+    })
+    stages.append({"_v_vec": F.when(kind == "dense", dense).when(
+        (kind == "sparse") & F.col("_v_ok") & (size == dim), densified)})
+    err = (
         F.when(t == "", F.lit("blank"))
-        .when(~is_dense & ~is_sparse, F.lit("unparsable"))
-        .when(is_sparse & ~sparse_ok, F.lit("bad_sparse_vector"))
-        .when(vec_size != dim, F.lit("wrong_dimension"))
-        .when(~_finite(vec), F.lit("not_finite"))
+        .when(kind.isNull(), F.lit("unparsable"))
+        .when((kind == "sparse") & ~F.col("_v_ok"), F.lit("bad_sparse_vector"))
+        .when(F.col("_v_n") != dim, F.lit("wrong_dimension"))
+        .when(~_finite(F.col("_v_vec")), F.lit("not_finite"))
     )
-    return F.struct(F.when(error.isNull(), vec).alias("features"), error.alias("error"))
-
-
-def parse_labeled_point(text: Column, dim: int) -> Column:
-    """struct<label double, features array<double>, error string> for a labelled point text."""
-    t = strip_ws(text)
-    is_tuple = t.rlike(LABELED_TUPLE)
-    is_old = t.rlike(LABELED_OLD)
-    tuple_vec = parse_vector(F.regexp_extract(t, LABELED_TUPLE, 2), dim)
-    old_vals = F.transform(F.split(F.regexp_extract(t, LABELED_OLD, 2), rf"{WS}+"),
-                           lambda p: p.cast("double"))
-    label = F.when(is_tuple, F.regexp_extract(t, LABELED_TUPLE, 1)).when(
-        is_old, F.regexp_extract(t, LABELED_OLD, 1)).cast("double")
-    vec = F.when(is_tuple, tuple_vec["features"]).when(is_old, old_vals)
-    error = (
+    temps = ("_v_text", "_v_kind", "_v_dense", "_v_size", "_v_idx", "_v_vals", "_v_ok", "_v_vec", "_v_n")
+    final = [F.when(err.isNull(), F.col("_v_vec")).alias(features), err.alias(error)]
+    return tuple(stages), temps, (features, error), final
+
+
+def _apply_stages(df: DataFrame, built: tuple) -> DataFrame:
+    stages, temps, outs, final = built
+    for stage in stages:
+        df = df.withColumns(stage)
+    keep = [c for c in df.columns if c not in temps and c not in outs]
+    return df.select(*keep, *final)
+
+
+def with_vector(df: DataFrame, col: str, dim: int, features: str = "features",
+                error: str = "error") -> DataFrame:
+    """Add ``features`` (array<double>, null when bad) and ``error`` (null when good) for a
+    dense or sparse vector text in ``col``.
+
+    Each step is a small projection over named intermediate columns: reusing a Column inside a
+    larger one copies its whole expression, so one flat expression would repeat the regular
+    expressions many times over. The stages are built once per SparkContext and reused.
+    """
+    return _apply_stages(df, _vector_stages(col, dim, features, error))
+
+
+@_per_context
+def _labeled_point_stages(col: str, dim: int, label: str, features: str, error: str) -> tuple:
+    stages: list = []
+    t, kind = F.col("_p_text"), F.col("_p_kind")
+    stages.append({"_p_text": strip_ws(F.col(col))})
+    stages.append({"_p_kind": F.when(t.rlike(LABELED_TUPLE), F.lit("tuple")).when(
+        t.rlike(LABELED_OLD), F.lit("old"))})
+    old_text = F.when(kind == "old", F.regexp_extract(t, LABELED_OLD, 2))
+    stages.append({
+        "_p_label": F.when(kind == "tuple", F.regexp_extract(t, LABELED_TUPLE, 1)).when(
+            kind == "old", F.regexp_extract(t, LABELED_OLD, 1)).cast("double"),
+        "_p_vtext": F.when(kind == "tuple", F.regexp_extract(t, LABELED_TUPLE, 2)),
+        "_p_old": F.transform(F.split(old_text, rf"{WS}+"), lambda p: p.cast("double")),
+    })
+    inner, inner_temps, _, inner_final = _vector_stages("_p_vtext", dim, "_p_tvec", "_p_terr")
+    stages.extend(inner)
+    stages.append(dict(zip(("_p_tvec", "_p_terr"), inner_final)))
+    lab, old = F.col("_p_label"), F.col("_p_old")
+    err = (
         F.when(t == "", F.lit("blank"))
-        .when(~is_tuple & ~is_old, F.lit("unparsable"))
-        .when(F.isnan(label) | (F.abs(label) == F.lit(float("inf"))), F.lit("bad_label"))
-        .when(is_tuple, tuple_vec["error"])
-        .when(F.size(old_vals) != dim, F.lit("wrong_dimension"))
-        .when(~_finite(old_vals), F.lit("not_finite"))
+        .when(kind.isNull(), F.lit("unparsable"))
+        .when(F.isnan(lab) | (F.abs(lab) == F.lit(float("inf"))), F.lit("bad_label"))
+        .when(kind == "tuple", F.col("_p_terr"))
+        .when(F.size(old) != dim, F.lit("wrong_dimension"))
+        .when(~_finite(old), F.lit("not_finite"))
     )
-    ok = error.isNull()
-    return F.struct(F.when(ok, label).alias("label"), F.when(ok, vec).alias("features"),
-                    error.alias("error"))
+    ok = err.isNull()
+    temps = ("_p_text", "_p_kind", "_p_label", "_p_vtext", "_p_tvec", "_p_terr", "_p_old") + inner_temps
+    vec = F.when(kind == "tuple", F.col("_p_tvec")).otherwise(old)
+    final = [F.when(ok, lab).alias(label), F.when(ok, vec).alias(features), err.alias(error)]
+    return tuple(stages), temps, (label, features, error), final
+
+
+def with_labeled_point(df: DataFrame, col: str, dim: int, label: str = "label",
+                       features: str = "features", error: str = "error") -> DataFrame:
+    """Add ``label``, ``features`` and ``error`` for a labelled point text in ``col``."""
+    return _apply_stages(df, _labeled_point_stages(col, dim, label, features, error))
 
 
 def parse_labeled_text(words: Column, sep: str = ";", keep_rest: bool = False) -> Column:

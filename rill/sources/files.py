@@ -43,7 +43,8 @@ def stream_lines(spark: SparkSession, path: str, max_files: int | None = None,
     Files present at the start are read too, and a checkpointed query reads each file once.
     ``max_files`` caps the files per micro-batch (1 gives one file per batch).
     """
-    reader = spark.readStream.format("text")
+    # Files are taken in modification-time order however old they are, so no age limit applies.
+    reader = spark.readStream.format("text").option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if glob:
