@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from rill.functions.text import decode_utf8, hashed_term_counts, tokenize
 from rill.operators import generate as gen
 from rill.plans.messages import messages
-from rill.session import new_work_dir
+from rill.session import checkpoint_root, new_work_dir
 from rill.sources.files import table
 from rill.sources.kafka import distinct_records
 
@@ -61,6 +60,27 @@ def write_point_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gen.read_batches_text(spark, root).select("role", "batch", "value")
 
 
+def dense_ids(keys: DataFrame, key: str, out: str) -> DataFrame:
+    """Give each distinct ``key`` an int id 0..n-1 without sending the keys through the driver.
+
+    The keys are checkpointed, so their partition layout and row order are fixed; only one
+    (partition, count, first row id) triple per partition reaches the driver, and each row's id
+    is its partition's offset plus its position inside the partition.
+    """
+    checkpoint_root(keys.sparkSession)
+    fixed = keys.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_row", F.monotonically_increasing_id()).checkpoint()
+    parts = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("first")).collect()
+    offsets, total = [], 0
+    for r in sorted(parts, key=lambda r: r._pid):
+        offsets.append((r._pid, total - r.first))
+        total += r.n
+    if total >= 2 ** 31:
+        raise ValueError("more distinct keys than int ids")
+    shift = F.create_map(*[F.lit(v) for pair in offsets for v in pair]) if offsets else F.create_map()
+    return fixed.select(key, (F.col("_row") + F.element_at(shift, F.col("_pid"))).cast("int").alias(out))
+
+
 def als_recommend(spark: SparkSession, sf_dir: str, rank: int = 8, max_iter: int = 8,
                   num_features: int = 1000, seed: int = 5) -> DataFrame:
     """Implicit-feedback ALS of accounts (record keys) by hashed terms of the texts they send.
@@ -76,8 +96,8 @@ def als_recommend(spark: SparkSession, sf_dir: str, rank: int = 8, max_iter: int
     counts = hashed_term_counts(tokenize(texts, "text"), "tokens", num_features=num_features)
     pairs = counts.select("account", F.inline_outer("counts")).filter(F.col("bucket").isNotNull())
     ratings = pairs.groupBy("account", "bucket").agg(F.sum("count").alias("rating"))
-    indexed = StringIndexer(inputCol="account", outputCol="user").fit(ratings).transform(ratings)
-    indexed = indexed.withColumn("user", F.col("user").cast("int"))
+    users = dense_ids(ratings.select("account").distinct(), "account", "user")
+    indexed = ratings.join(users, "account")
     als = ALS(userCol="user", itemCol="bucket", ratingCol="rating", implicitPrefs=True, rank=rank,
               maxIter=max_iter, seed=seed, coldStartStrategy="drop")
     model = als.fit(indexed)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 import os
 import random
 
@@ -47,7 +49,8 @@ def test_assign_matches_brute_force_and_ties(spark):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(pts)], "id int, features array<double>")
     got = {r.id: (r.cluster, r.distance) for r in assign(df, m).collect()}
     for i, p in enumerate(pts):
-        d = [sum((a - b) * (a - b) for a, b in zip(p, c)) for c in m.centers]
+        # Plain left-to-right double addition; Python's sum() compensates rounding.
+        d = [functools.reduce(operator.add, [(a - b) * (a - b) for a, b in zip(p, c)]) for c in m.centers]
         assert got[i] == (d.index(min(d)), min(d))
     assert assign(df.filter("id = 200"), tie).first().cluster == 0
 

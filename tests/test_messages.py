@@ -59,5 +59,5 @@ def test_labeled_docs_validation(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, None, "b"), (2, 2, "c"), (3, 0, None), (4, None, None),
                                 (5, 0, "  ")], "id long, label int, words string")
     got = [(r.valid, r.error) for r in ops.validate_labeled_docs(df).orderBy("id", "words").collect()]
-    assert got == [(False, "null_label"), (True, None), (False, "bad_label"), (False, "null_words"),
+    assert got == [(True, None), (False, "null_label"), (False, "bad_label"), (False, "null_words"),
                    (False, "null_label"), (True, None)]

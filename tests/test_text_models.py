@@ -16,13 +16,26 @@ from rill.streaming.serving import ModelStore, retrain, serve_latest, served
 
 
 def test_scores_follow_the_keyword(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+    # With about 1,000 training rows the settings agree on 83% of documents; with 10,000, on 98%.
+    folder = f"{data_dir}/sf0.1"
     scored = text.score_batch(spark, folder)
     toks = text.tokenize(spark, folder)
     rows = scored.join(toks, "id").collect()
     agree = sum((r.prediction == 1.0) == ("vantix" in r.tokens) for r in rows)
     assert agree / len(rows) >= 0.9
-    assert all(0.0 < r.probability < 1.0 for r in rows)
+    assert all(0.0 <= r.probability <= 1.0 for r in rows)
+
+
+def test_probabilities_reach_0_or_1_only_beyond_double_precision(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    scored = classify.score(text.fit_app_model(spark, folder), text.scoring_docs(spark, folder))
+    rows = scored.select(F.get(vector_to_array("rawPrediction"), 1).alias("margin"),
+                         F.get(vector_to_array("probability"), 1).alias("p"), "prediction").collect()
+    for r in rows:
+        assert 0.0 <= r.p <= 1.0
+        if r.p in (0.0, 1.0):
+            assert abs(r.margin) > 36.0
+        assert r.prediction == (1.0 if r.p > 0.5 else 0.0)
 
 
 def test_equal_token_counts_score_alike(spark, data_dir):
