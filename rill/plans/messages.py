@@ -23,7 +23,7 @@ TOPIC_SNAPSHOT_SQL = "SELECT DISTINCT * FROM messages WHERE topic = 'topic-0'"
 # Validation of the labelled training table.
 LOAD_LABELED_DOCS_SQL = """
 SELECT id, label, words,
-       label IN (0, 1) AND words IS NOT NULL AS valid,
+       coalesce(label IN (0, 1) AND words IS NOT NULL, false) AS valid,
        CASE WHEN label IS NULL THEN 'null_label'
             WHEN label NOT IN (0, 1) THEN 'bad_label'
             WHEN words IS NULL THEN 'null_words' END AS error

@@ -41,6 +41,31 @@ def linear_scorer(coefficients: list[float], intercept: float, dim: int) -> Call
     return score
 
 
+def one_vs_rest_sql(model, features: str = "features") -> str:
+    """SQL for the label of a fitted one-vs-rest model of binary logistic regressions.
+
+    Each class's margin is w.x + b with its model's coefficients, summed in coordinate order;
+    the prediction is the class of the largest margin, the lowest class on ties, as the
+    one-vs-rest model predicts. One projection replaces one pass over the data per class.
+    """
+    cands = []
+    for k, sub in enumerate(model.models):
+        terms = [f"{features}[{i}] * {float(w)!r}D" for i, w in enumerate(sub.coefficients.toArray())]
+        margin = f"(({' + '.join(terms)}) + {float(sub.intercept)!r}D)" if terms else f"{float(sub.intercept)!r}D"
+        cands.append(f"named_struct('m', -{margin}, 'k', {k})")
+    return f"CAST(array_min(array({', '.join(cands)})).k AS DOUBLE)"
+
+
+def one_vs_rest_scorer(model, dim: int) -> Callable[[DataFrame], DataFrame]:
+    """(file, line, label, prediction) of a one-vs-rest model for the valid labelled lines."""
+    label_sql = one_vs_rest_sql(model)
+
+    def score(lines: DataFrame) -> DataFrame:
+        points = valid_labeled_points(lines, dim)
+        return points.select("file", "line", "label", F.expr(label_sql).alias("prediction"))
+    return score
+
+
 def classifier_scorer(model, dim: int) -> Callable[[DataFrame], DataFrame]:
     """(file, line, label, prediction) of a Spark ML classifier on vector column ``vec``."""
     def score(lines: DataFrame) -> DataFrame:

@@ -107,3 +107,20 @@ def test_stream_equals_batch_fold_and_restart(spark, scratch):
     assert out.count() == sum(len(t) - 1 for _, t in test_files)
     pairs = {(r.label, r.cluster) for r in out.filter("file = 'b3.txt'").collect()}
     assert len({c for _, c in pairs}) == 4 and len(pairs) == 4
+
+
+def test_one_vs_rest_projection_equals_model(spark):
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+
+    from rill.plans.points import fit_one_vs_rest
+    from rill.streaming.scoring import one_vs_rest_sql
+    rnd = random.Random(5)
+    origins = [[8, 8, 8], [-12, -6, 9], [-9, 11, -12], [14, -11, -7.5]]
+    rows = [(float(lab), p) for lab, o in enumerate(origins) for p in cube(rnd, o, 30)]
+    rows += [(0.0, [0.0, 0.0, 0.0]), (1.0, [1.0, -1.0, 2.0])]
+    df = spark.createDataFrame(rows, "label double, features array<double>").withColumn(
+        "vec", array_to_vector("features"))
+    model = fit_one_vs_rest(df)
+    both = model.transform(df).select("prediction", F.expr(one_vs_rest_sql(model)).alias("fast"))
+    assert both.filter("prediction <> fast").count() == 0
