@@ -43,6 +43,26 @@ def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -
     return reader.parquet(out_dir)
 
 
+def write_stream(sdf: DataFrame, format: str = "console", checkpoint: str | None = None,
+                 path: str | None = None, query_name: str | None = None, num_rows: int = 20,
+                 mode: str = "append") -> DataStreamWriter:
+    """A stream writer for the console, Parquet or memory sinks, with a checkpoint when given.
+
+    The console sink prints ``num_rows`` rows of each micro-batch, truncated; Parquet is the
+    exactly-once file sink; memory keeps the rows in a table named ``query_name`` (tests only).
+    """
+    writer = sdf.writeStream.format(format).outputMode(mode)
+    if format == "console":
+        writer = writer.option("numRows", str(num_rows)).option("truncate", "true")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if path:
+        writer = writer.option("path", path)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer
+
+
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the source allows, then stop."""
     query = writer.trigger(availableNow=True).start()
