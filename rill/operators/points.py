@@ -25,21 +25,35 @@ def parse_labeled_points(lines: DataFrame, dim: int = 3, col: str = "value",
     return with_labeled_point(lines, col, dim).select(*keep, "label", "features", "error")
 
 
+def where_parsed(parsed: DataFrame, produced: list[str], ok: bool) -> DataFrame:
+    """Rows of a parse whose ``error`` is null (``ok``) or set, keeping the parse's columns.
+
+    A plain filter on ``error`` would be pushed below the parse projections with every
+    intermediate expression inlined into it, so the scan task would run the parser again in a
+    far larger form. The parse outputs pass through a one-row generator first; a filter on a
+    generator's output stays above it.
+    """
+    carried = [c for c in parsed.columns if c not in produced]
+    packed = parsed.select(*carried, F.inline_outer(F.array(F.struct(*[F.col(c) for c in produced]))))
+    cond = F.col("error").isNull() if ok else F.col("error").isNotNull()
+    return packed.filter(cond)
+
+
 def valid_vectors(lines: DataFrame, dim: int = 3, keep: tuple[str, ...] = ("file", "line")) -> DataFrame:
     parsed = parse_vectors(lines, dim, keep=keep)
-    return parsed.filter(F.col("error").isNull()).drop("error")
+    return where_parsed(parsed, ["features", "error"], ok=True).drop("error")
 
 
 def valid_labeled_points(lines: DataFrame, dim: int = 3,
                          keep: tuple[str, ...] = ("file", "line")) -> DataFrame:
     parsed = parse_labeled_points(lines, dim, keep=keep)
-    return parsed.filter(F.col("error").isNull()).drop("error")
+    return where_parsed(parsed, ["label", "features", "error"], ok=True).drop("error")
 
 
 def rejected_lines(training: DataFrame, test: DataFrame, dim: int = 3) -> DataFrame:
     """Training and test lines that their parser rejects, as written: (role, file, line, value)."""
-    bad_train = with_vector(training, "value", dim).filter(F.col("error").isNotNull())
-    bad_test = with_labeled_point(test, "value", dim).filter(F.col("error").isNotNull())
+    bad_train = where_parsed(with_vector(training, "value", dim), ["features", "error"], ok=False)
+    bad_test = where_parsed(with_labeled_point(test, "value", dim), ["label", "features", "error"], ok=False)
     return (bad_train.select(F.lit("training").alias("role"), "file", "line", "value")
             .unionByName(bad_test.select(F.lit("test").alias("role"), "file", "line", "value")))
 

@@ -16,13 +16,13 @@ from rill.operators.kmeans import KMeansModel, assign, model_from_df, update_fro
 from rill.operators.regression import (fit_gaussian_glm, fit_least_squares, sgd_least_squares_step,
                                        squared_loss_stats)
 from rill.session import new_work_dir
-from rill.sources.files import table
+from rill.sources.files import spread, table
 
 DIM = 3
 REG_DIM = 4
 
 def lines(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return table(spark, sf_dir, name).select("file", "line", "value", "file_time")
+    return spread(table(spark, sf_dir, name).select("file", "line", "value", "file_time"))
 
 
 def parse_vectors(spark: SparkSession, sf_dir: str, dim: int = DIM) -> DataFrame:
@@ -162,7 +162,11 @@ def decision_tree_points(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def linear_regression_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Least-squares coefficients (index 0-3) and intercept (index -1) over all valid lines."""
-    model = fit_least_squares(regression_points(spark, sf_dir))
+    points = regression_points(spark, sf_dir).persist()
+    try:
+        model = fit_least_squares(points)
+    finally:
+        points.unpersist()
     rows = [(i, float(c)) for i, c in enumerate(model.coefficients.toArray())]
     rows.append((-1, float(model.intercept)))
     return spark.createDataFrame(rows, "index int, coefficient double")
@@ -170,8 +174,12 @@ def linear_regression_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def glm_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gaussian GLM coefficients with their standard errors; the intercept has index -1."""
-    model = fit_gaussian_glm(regression_points(spark, sf_dir))
-    errors = list(model.summary.coefficientStandardErrors)
+    points = regression_points(spark, sf_dir).persist()
+    try:
+        model = fit_gaussian_glm(points)
+        errors = list(model.summary.coefficientStandardErrors)
+    finally:
+        points.unpersist()
     rows = [(i, float(c), float(errors[i])) for i, c in enumerate(model.coefficients.toArray())]
     rows.append((-1, float(model.intercept), float(errors[-1])))
     return spark.createDataFrame(rows, "index int, coefficient double, std_error double")

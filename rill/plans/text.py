@@ -16,7 +16,7 @@ from rill.functions.text import hashed_term_counts, legacy_term_counts, tokenize
 from rill.operators import classify
 from rill.operators.messages import usable_labeled_docs
 from rill.session import new_work_dir
-from rill.sources.files import table
+from rill.sources.files import spread, table
 
 
 def training_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def training_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scoring_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(id, text) rows of ``test_docs`` with text."""
-    return table(spark, sf_dir, "test_docs").filter(F.col("text").isNotNull()).select("id", "text")
+    return spread(table(spark, sf_dir, "test_docs").filter(F.col("text").isNotNull()).select("id", "text"))
 
 
 def fit_app_model(spark: SparkSession, sf_dir: str, **settings):

@@ -19,6 +19,19 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the scan yields fewer splits than cores.
+
+    A table stored as one row group is read by one task; CPU-heavy work after the scan (parsing,
+    tokenising, hashing) would then use one core. Large inputs already have many splits, and for
+    them this is a no-op, so no shuffle is added where the scan is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _with_source_columns(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("value"),
