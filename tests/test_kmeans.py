@@ -124,3 +124,36 @@ def test_one_vs_rest_projection_equals_model(spark):
     model = fit_one_vs_rest(df)
     both = model.transform(df).select("prediction", F.expr(one_vs_rest_sql(model)).alias("fast"))
     assert both.filter("prediction <> fast").count() == 0
+
+
+def test_train_and_predict_resumes_like_one_run(spark, scratch):
+    rnd = random.Random(21)
+    origins = [[8, 8, 8], [-12, -6, 9], [-9, 11, -12], [14, -11, -7.5]]
+    pairs = []
+    for b in range(4):
+        train = ["[" + ",".join(repr(x) for x in p) + "]" for o in origins for p in cube(rnd, o, 4)]
+        test = [f"({lab}, [" + ",".join(repr(x) for x in p) + "])" for lab, o in enumerate(origins)
+                for p in cube(rnd, o, 2)]
+        pairs.append((f"p{b}.txt", train, test))
+    init = model([[10, 10, 10], [-10, -5, 10], [-8, 12, -10], [15, -10, -6]], [0.5] * 4)
+
+    def lay_out(root, chosen):
+        for k, (name, train, test) in chosen:
+            for sub, lines in (("train", train), ("test", test)):
+                os.makedirs(f"{root}/{sub}", exist_ok=True)
+                path = f"{root}/{sub}/{name}"
+                with open(path, "w") as f:
+                    f.write("\n".join(lines) + "\n")
+                os.utime(path, (1_700_000_000 + 60 * k, 1_700_000_000 + 60 * k))
+
+    def run(root):
+        return train_and_predict(spark, f"{root}/train", f"{root}/test", init, f"{root}/state",
+                                 f"{root}/out", f"{root}/ck")
+
+    lay_out(f"{scratch}/one", list(enumerate(pairs)))
+    whole = sorted(tuple(r) for r in run(f"{scratch}/one").collect())
+    lay_out(f"{scratch}/two", list(enumerate(pairs))[:2])
+    run(f"{scratch}/two")
+    lay_out(f"{scratch}/two", list(enumerate(pairs))[2:])
+    resumed = sorted(tuple(r) for r in run(f"{scratch}/two").collect())
+    assert resumed == whole and len(whole) == 4 * 8
