@@ -113,11 +113,16 @@ def _vector_stages(col: str, dim: int, features: str, error: str) -> tuple:
 
 
 def _apply_stages(df: DataFrame, built: tuple) -> DataFrame:
+    """Add every stage's columns in one ``select``, then project the outputs.
+
+    Later stages name earlier ones as lateral column aliases, which the analyzer resolves into
+    the same chain of projections; one analysis pass replaces one per stage.
+    """
     stages, temps, outs, final = built
-    for stage in stages:
-        df = df.withColumns(stage)
+    new = [expr.alias(name) for stage in stages for name, expr in stage.items()]
+    staged = df.select(*[F.col(c) for c in df.columns], *new)
     keep = [c for c in df.columns if c not in temps and c not in outs]
-    return df.select(*keep, *final)
+    return staged.select(*keep, *final)
 
 
 def with_vector(df: DataFrame, col: str, dim: int, features: str = "features",
