@@ -40,3 +40,15 @@ def test_write_batches_replaces_only_rewritten_batch(spark, scratch):
     gen.write_batches(spark.createDataFrame([("training", "b1", "[7,8,9]")], "role string, batch string, value string"), root)
     got = sorted(tuple(r) for r in gen.read_batches_text(spark, root).select("role", "batch", "value").collect())
     assert got == [("test", "b1", "(0, [1,2,3])"), ("training", "b1", "[7,8,9]"), ("training", "b2", "[4,5,6]")]
+
+
+def test_random_centers_are_seeded_normals(spark):
+    from rill.operators.kmeans import random_centers
+    a = sorted(tuple(r.center) for r in random_centers(spark, 400, 3, 0.5, seed=9).collect())
+    b = sorted(tuple(r.center) for r in random_centers(spark, 400, 3, 0.5, seed=9).repartition(7).collect())
+    assert a == b and len(a) == 400
+    xs = [x for c in a for x in c]
+    mean = sum(xs) / len(xs)
+    var = sum((x - mean) ** 2 for x in xs) / len(xs)
+    assert abs(mean) < 0.15 and 0.8 < var < 1.2
+    assert {r.weight for r in random_centers(spark, 4, 3, 0.5, seed=1).collect()} == {0.5}
