@@ -107,7 +107,8 @@ def fold_kmeans_over_files(spark: SparkSession, sf_dir: str, decay: float, time_
     model = start_model(spark, sf_dir)
     empty = spark.createDataFrame([], "features array<double>")
     for batch in range(len(order)):
-        points = spark.read.parquet(f"{path}/batch={batch}") if batch in present else empty
+        points = (spark.read.schema("features array<double>").parquet(f"{path}/batch={batch}")
+                  if batch in present else empty)
         model = update_from_batch(model, points, decay, time_unit)
     return model
 
