@@ -101,3 +101,17 @@ def test_stream_equals_batch(spark, data_dir):
         streamed.select("offset", "partition", F.col("probability").alias("q")), ["offset", "partition"])
     assert diff.count() == streamed.count()
     assert diff.filter("p <> q").count() == 0
+
+
+def test_report_numbers_read_back_exactly(spark, data_dir):
+    import re
+    folder = f"{data_dir}/sf0.01"
+    reports = {r.id: r.report for r in text.prediction_report(spark, folder).collect()}
+    scored = {r.id: r for r in text.batch_fit_save_load_score(spark, folder).collect()}
+    assert reports.keys() == scored.keys()
+    pattern = re.compile(r"\) --> prob=\[([^,\]]+),([^\]]+)\], prediction=(\S+)$")
+    for i, report in reports.items():
+        p0, p1, pred = pattern.search(report).groups()
+        row = scored[i]
+        assert report.startswith(f"({i}, {row.text}) --> ")
+        assert (float(p0), float(p1), float(pred)) == (row.probability_0, row.probability_1, row.prediction)
