@@ -97,3 +97,19 @@ def test_online_linear_sgd_stream_matches_brute_force(spark, scratch):
     assert len(got) == 3
     for r, w in zip(got, want):
         assert r.weights == pytest.approx(w, rel=1e-9, abs=1e-12)
+
+
+def test_stream_writer_sinks_and_inline_rows(spark, scratch):
+    from rill.sources.inline import from_rows
+    from rill.sources.files import stream_lines
+    from rill.streaming.runner import run_available, write_stream
+    rows = from_rows(spark, [(1, 0, "a b"), (1, 1, "Vantix")], "id long, label int, words string")
+    assert rows.schema.simpleString() == "struct<id:bigint,label:int,words:string>"
+    write(f"{scratch}/in", "x.txt", ["one", "two"], 1_700_000_000)
+    lines = stream_lines(spark, f"{scratch}/in").select("file", "value")
+    run_available(write_stream(lines, "memory", checkpoint=f"{scratch}/ck1", query_name="rill_lines"))
+    assert sorted(r.value for r in spark.table("rill_lines").collect()) == ["one", "two"]
+    run_available(write_stream(lines, "parquet", checkpoint=f"{scratch}/ck2", path=f"{scratch}/pq"))
+    run_available(write_stream(lines, "parquet", checkpoint=f"{scratch}/ck2", path=f"{scratch}/pq"))
+    assert spark.read.parquet(f"{scratch}/pq").count() == 2
+    run_available(write_stream(lines, "console", checkpoint=f"{scratch}/ck3", num_rows=12))
