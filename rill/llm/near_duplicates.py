@@ -6,10 +6,10 @@ of the signature's coordinates, and the earliest dart of each coordinate is kept
 agree in a coordinate with the probability of their weighted Jaccard similarity. Throwing stops as
 soon as all coordinates are hit, so the work per document is its length plus a constant.
 
-Bands of the signature give buckets. In each bucket every text is compared with the first one, the
-exact similarity of the two sets decides, and those that are not similar form the bucket of the
-next pass, until no pair is left. So a group of any size costs one comparison per member and pass,
-no pair is decided by the signature, and no bucket is capped. Equal texts count as one text
+Bands of the signature give buckets. In each bucket every text is compared with the first one, and
+the exact similarity of the two sets decides. Those that are not similar stay for the next pass,
+with more texts to compare with, until none is left. So a group of near copies of any size costs
+one comparison per member, no pair is decided by the signature, and no bucket is capped. Equal texts count as one text
 throughout, and links are joined into classes.
 """
 
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.llm.licences import words_of
@@ -136,24 +136,28 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
             .select("id", F.array_distinct(windows).alias("set")))
 
 
-def similar_pairs(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links (id, first) found by comparing the members of each bucket with its first, again and
-    again for those that are not similar to it."""
-    links = None
+def similar_pairs(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
+    """Links (id, first) found by comparing the members of each bucket with its first one, then
+    those that are not similar to it with the next 4, 16, 64 and so on."""
+    links, width = None, 1
+    a = sets.select("id", F.col("set").alias("one"))
+    b = sets.select(F.col("id").alias("first"), F.col("set").alias("other"))
+    both = F.size(F.array_intersect("one", "other"))
+    similar = both >= similarity * (F.size("one") + F.size("other") - both)
     while True:
-        firsts = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-        members = settled(buckets.join(firsts.select("bucket", "first"), "bucket").filter("id > first"))
+        if width == 1:
+            firsts = buckets.groupBy("bucket").agg(F.min("id").alias("first"))
+        else:
+            place = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
+            firsts = buckets.withColumn("place", place).filter(F.col("place") <= width).select("bucket", F.col("id").alias("first"))
+        members = settled(buckets.join(firsts, "bucket").filter("id > first"))
         if members.isEmpty():
             return links
-        pairs = members.select("id", "first").distinct()
-        a = sets.select("id", F.col("set").alias("one"))
-        b = sets.select(F.col("id").alias("first"), F.col("set").alias("other"))
-        # The smaller set holds at most its own size, so pairs too far apart in size need no comparison.
-        both = F.size(F.array_intersect("one", "other"))
-        found = settled(pairs.join(a, "id").join(b, "first")
-                        .filter(both >= similarity * (F.size("one") + F.size("other") - both)).select("id", "first"))
+        found = settled(members.select("id", "first").distinct().join(a, "id").join(b, "first").filter(similar).select("id", "first"))
         links = found if links is None else links.unionByName(found)
-        buckets = members.join(found, ["id", "first"], "left_anti").select("bucket", "id")
+        done = members.join(found, ["id", "first"]).select("bucket", "id").unionByName(firsts.select("bucket", F.col("first").alias("id")))
+        buckets = settled(members.select("bucket", "id").distinct().join(done.distinct(), ["bucket", "id"], "left_anti"))
+        width *= 4
 
 
 def link_classes(links: DataFrame) -> DataFrame:
