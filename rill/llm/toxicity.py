@@ -46,15 +46,15 @@ def learn_lexicon(texts: DataFrame, least: int, size: int, odds: float) -> list[
     ``texts`` has ``words`` (array) and ``toxic``.
     """
     totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    terms = texts.select("toxic", F.explode(F.array_distinct(F.concat(
-        F.transform("words", lambda w: F.struct(F.lit(0).alias("kind"), w.alias("term"))),
-        F.transform(F.filter("words", lambda w: F.length(w) > STEM),
-                    lambda w: F.struct(F.lit(1).alias("kind"), F.substring(w, 1, STEM).alias("term")))))).alias("t"))
-    counts = terms.groupBy("t").agg(F.sum("toxic").alias("yes"), F.sum(1 - F.col("toxic")).alias("no"))
+    # A stem is marked by a character that no word holds.
+    stems = F.transform(F.filter("words", lambda w: F.length(w) > STEM), lambda w: F.concat(F.lit("~"), F.substring(w, 1, STEM)))
+    terms = texts.select("toxic", F.explode(F.array_distinct(F.concat("words", stems))).alias("term"))
+    counts = terms.groupBy("term").agg(F.sum("toxic").alias("yes"), F.sum(1 - F.col("toxic")).alias("no"))
     ratio = (F.col("yes") + 0.5) / (totals.get(1, 0) + 1) * (totals.get(0, 0) + 1) / (F.col("no") + 0.5)
-    telling = counts.filter((F.col("yes") >= least) & (ratio > odds))
-    return [[r["term"] for r in telling.filter(F.col("t.kind") == kind).orderBy((ratio * F.sqrt("yes")).desc(), "t.term")
-             .limit(size).select("t.term").collect()] for kind in (0, 1)]
+    telling = settled(counts.filter((F.col("yes") >= least) & (ratio > odds)).select("term", (ratio * F.sqrt("yes")).alias("weight")))
+    stem = F.startswith("term", F.lit("~"))
+    return [[r["term"].lstrip("~") for r in telling.filter(kind).orderBy(F.col("weight").desc(), "term").limit(size).collect()]
+            for kind in (~stem, stem)]
 
 
 def add_features(docs: DataFrame, text: str, words: list[str], stems: list[str]) -> DataFrame:
@@ -87,7 +87,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", rows: i
     sample = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").orderBy(pick, "doc_id").limit(rows)
     known = (docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(sample), "doc_id")
              .withColumn("part", F.pmod(F.shiftright(pick, 8), F.lit(3))))
-    words, stems = learn_lexicon(known.filter("part = 0").select("toxic", words_of(text_or_empty("text")).alias("words")), 5, size, 20.0)
+    words, stems = learn_lexicon(known.filter("part = 0").select("toxic", words_of(text_or_empty("text")).alias("words")), 10, size, 20.0)
     words = sorted({*words, *INSULTS})
     table = settled(add_features(known.filter("part > 0"), "text", words, stems).select("doc_id", "part", "toxic", *FEATURES))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
