@@ -193,4 +193,5 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each document and benchmark item that it holds."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     marked = mark_passages(docs, read_table(spark, folder, "benchmark"))
-    return marked.select("doc_id", F.explode("passages").alias("p")).select("doc_id", "p.*")
+    # An inner explode would first filter on the size of the array, and search each text twice.
+    return marked.select("doc_id", F.explode_outer("passages").alias("p")).filter("p is not null").select("doc_id", "p.*")
