@@ -111,7 +111,8 @@ def mix_sources(docs: DataFrame, text: str = "text", weights: tuple[float, ...]
     uses = draw_slots(targets, block_words, shard_words, seed).groupBy("source", "block") \
         .agg(F.count("*").alias("uses"), F.min("shard").alias("shard"))
     pieces = block_pieces(place_documents(sizes, seed), block_words)
-    drawn = pieces.join(uses.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "uses", "shard"),
+    # Spark takes the slots, expanded from a few rows, for a small table; they grow with the corpus.
+    drawn = pieces.join(uses.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "uses", "shard").hint("merge"),
                         F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")), "left")
     taken = drawn.groupBy("source", "doc_id", "size", "first").agg(
         F.coalesce(F.sum(F.col("words") * F.col("uses")), F.lit(0)).alias("taken"), F.min("shard").alias("first_shard")).drop("first")
@@ -144,7 +145,7 @@ def mixed_texts(docs: DataFrame, text: str = "text", weights: tuple[float, ...]
         .select("source", "block", "first", F.slice("text", F.col("skip").cast("int") + 1, F.col("words").cast("int")).alias("text"))
     blocks = pieces.groupBy(F.col("source").alias("_source"), F.col("block").alias("_block")).agg(
         F.array_join(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("first", "text"))), lambda p: p["text"])), " ").alias("text"))
-    return (draw_slots(targets, block_words, shard_words, seed)
+    return (draw_slots(targets, block_words, shard_words, seed).hint("merge")
             .join(blocks, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
             .select("shard", "source", "block", "text"))
 
