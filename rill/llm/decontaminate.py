@@ -82,8 +82,8 @@ def index_items(rows: list[tuple[int, str]], max_edits: float) -> Items | None:
     fewer if it is so short that the bound on its q-grams would be lost."""
     ids, chars = [], []
     for key, text in rows:
-        letters = normalise(f" {text or ''} ")[0]
-        letters = letters[int(letters[0] == BLANK):len(letters) - int(letters[-1] == BLANK)]
+        letters = normalise(text or "")[0]
+        letters = letters[:-1] if len(letters) and letters[-1] == BLANK else letters
         if len(letters) >= 2 * Q:
             ids.append(key)
             chars.append(letters)

@@ -90,6 +90,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", rows: i
     words, stems = learn_lexicon(known.filter("part = 0").select("toxic", words_of(text_or_empty("text")).alias("words")), 10, size, 20.0)
     words = sorted({*words, *INSULTS})
     table = settled(add_features(known.filter("part > 0"), "text", words, stems).select("doc_id", "part", "toxic", *FEATURES))
+    # One clean and one toxic example in each part keep the fit defined when labels are few or absent.
+    examples = [(-1, part, toxic, *(toxic * x for x in (0.05, 5.0, 0.05, 5.0, 0.01, 0.0, 0.0, 0.0))) for part in (1, 2) for toxic in (0, 1)]
+    table = table.unionByName(docs.sparkSession.createDataFrame(examples, table.schema))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     trees = (GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=4, stepSize=0.3, seed=7, predictionCol="side")
              .setRawPredictionCol("margins").setProbabilityCol("chances"))
