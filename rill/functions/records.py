@@ -22,12 +22,12 @@ from rill.functions.text import WS
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction), and an
 # optional exponent. NaN and infinities are not numbers here.
 NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-NUM_LIST = rf"{WS}*{NUM}{WS}*(?:,{WS}*{NUM}{WS}*)*"
-INT_LIST = rf"{WS}*[0-9]+{WS}*(?:,{WS}*[0-9]+{WS}*)*"
-DENSE = rf"^\[({NUM_LIST})?\]\z"
-SPARSE = rf"^\({WS}*([0-9]+){WS}*,{WS}*\[({INT_LIST})?\]{WS}*,{WS}*\[({NUM_LIST})?\]{WS}*\)\z"
+# The list patterns match brackets only, and each element is checked by itself: a pattern that
+# repeats a group needs stack space for every element, which a long line would exhaust.
+DENSE = r"^\[([^\[\]]*)\]\z"
+SPARSE = rf"^\({WS}*([0-9]+){WS}*,{WS}*\[([^\[\]]*)\]{WS}*,{WS}*\[([^\[\]]*)\]{WS}*\)\z"
 LABELED_TUPLE = rf"(?s)^\({WS}*({NUM}){WS}*,(.*)\)\z"
-LABELED_OLD = rf"^({NUM}){WS}*,{WS}*({NUM}(?:{WS}+{NUM})*)\z"
+LABELED_OLD = rf"^({NUM}){WS}*,{WS}*([^,\[\]()]+)\z"
 # A usable text label: optional white space, sign and digits, an optional fraction, white space.
 LABEL = rf"^{WS}*([+-]?[0-9]+)(?:\.[0-9]+)?{WS}*\z"
 
@@ -63,6 +63,12 @@ def _numbers(list_text: Column) -> Column:
         F.transform(parts, lambda p: strip_ws(p).cast("double")))
 
 
+def _all_match(list_text: Column, element: str) -> Column:
+    """Whether a comma-separated list is blank or all its elements match."""
+    return (strip_ws(list_text) == "") | F.forall(
+        F.split(list_text, ","), lambda p: p.rlike(rf"^{WS}*{element}{WS}*\z"))
+
+
 def _finite(vec: Column) -> Column:
     return F.forall(vec, lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
 
@@ -74,8 +80,10 @@ def _vector_stages(col: str, dim: int, features: str, error: str) -> tuple:
     t, kind = F.col("_v_text"), F.col("_v_kind")
     size, idx, vals, dense = F.col("_v_size"), F.col("_v_idx"), F.col("_v_vals"), F.col("_v_dense")
     stages.append({"_v_text": strip_ws(F.col(col))})
-    stages.append({"_v_kind": F.when(t.rlike(DENSE), F.lit("dense")).when(
-        t.rlike(SPARSE), F.lit("sparse"))})
+    stages.append({"_v_kind": F.when(
+        t.rlike(DENSE) & _all_match(F.regexp_extract(t, DENSE, 1), NUM), F.lit("dense")).when(
+        t.rlike(SPARSE) & _all_match(F.regexp_extract(t, SPARSE, 2), "[0-9]+")
+        & _all_match(F.regexp_extract(t, SPARSE, 3), NUM), F.lit("sparse"))})
     idx_text = F.regexp_extract(t, SPARSE, 2)
     stages.append({
         "_v_dense": _numbers(F.when(kind == "dense", F.regexp_extract(t, DENSE, 1))),
@@ -143,7 +151,8 @@ def _labeled_point_stages(col: str, dim: int, label: str, features: str, error:
     t, kind = F.col("_p_text"), F.col("_p_kind")
     stages.append({"_p_text": strip_ws(F.col(col))})
     stages.append({"_p_kind": F.when(t.rlike(LABELED_TUPLE), F.lit("tuple")).when(
-        t.rlike(LABELED_OLD), F.lit("old"))})
+        t.rlike(LABELED_OLD) & F.forall(F.split(F.regexp_extract(t, LABELED_OLD, 2), rf"{WS}+"),
+                                        lambda p: p.rlike(rf"^{NUM}\z")), F.lit("old"))})
     old_text = F.when(kind == "old", F.regexp_extract(t, LABELED_OLD, 2))
     stages.append({
         "_p_label": F.when(kind == "tuple", F.regexp_extract(t, LABELED_TUPLE, 1)).when(
@@ -202,9 +211,9 @@ def format_vector(vec: Column) -> Column:
 
 
 def format_number_label(label: Column) -> Column:
-    """A label as an integer when it is whole and small enough, otherwise as a decimal."""
-    whole = (label == F.floor(label)) & (F.abs(label) < F.lit(1e15))
-    return F.when(whole, label.cast("long").cast("string")).otherwise(label.cast("string"))
+    """A label as an integer when it is whole, otherwise as a decimal."""
+    # Adding zero turns minus zero into zero.
+    return F.when(label == F.rint(label), F.format_string("%.0f", label + F.lit(0.0))).otherwise(label.cast("string"))
 
 
 def format_labeled_point(label: Column, vec: Column) -> Column:

@@ -53,7 +53,8 @@ def point_line_quarantine(spark: SparkSession, sf_dir: str, dim: int = DIM) -> D
     bad = ops.rejected_lines(lines(spark, sf_dir, "train_points"), lines(spark, sf_dir, "test_points"), dim)
     path = new_work_dir(spark, "quarantine-lines")
     bad.write.mode("overwrite").partitionBy("role").parquet(path)
-    return spark.read.parquet(path).select("role", "file", "line", "value")
+    # The schema is given because no file says it when no line is bad.
+    return spark.read.schema(bad.schema).parquet(path).select("role", "file", "line", "value")
 
 
 def format_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ the documents to score are ``test_docs`` rows with text not null.
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,12 +133,11 @@ def random_forest_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def lda_topics(spark: SparkSession, sf_dir: str, k: int = 5, max_iter: int = 20,
-               vocab_size: int = 5000, seed: int = 11) -> DataFrame:
-    """Topic mixture of every document from an online LDA fitted on their term counts."""
+               buckets: int = 1 << 14, seed: int = 11) -> DataFrame:
+    """Topic mixture of every document from an online LDA fitted on their hashed term counts."""
     tokens = tokenize_df(scoring_docs(spark, sf_dir), "text")
     tokens = tokens.withColumn("tokens", F.filter("tokens", lambda t: F.length(t) > 0))
-    counts = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size,
-                             minDF=2.0).fit(tokens).transform(tokens)
+    counts = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets).transform(tokens)
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features")
     mixed = lda.fit(counts).transform(counts)
     return mixed.select("id", vector_to_array(F.col("topicDistribution")).alias("topics"))

@@ -67,7 +67,7 @@ def fixed_model_stream_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _snapshot(spark: SparkSession, sf_dir: str):
     def snap(topic: str) -> DataFrame:
-        return snapshot_of(messages(spark, sf_dir), topic).select("label", "text")
+        return snapshot_of(messages(spark, sf_dir), topic).filter(F.col("label").isin(0, 1)).select("label", "text")
     return snap
 
 

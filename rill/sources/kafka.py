@@ -86,12 +86,12 @@ def stream_record_dump(spark: SparkSession, folder: str, topic: str | list[str]
 def distinct_records(df: DataFrame, watermark: str | None = None) -> DataFrame:
     """One row per record position; copies of a record are equal, so any copy may survive.
 
-    On a batch table this is a hash aggregation on the three key columns with a map-side
-    partial step, so copies collapse before the shuffle. On a stream, without ``watermark``
+    On a batch table this is a hash aggregation over all columns, in which copies are equal, with
+    a map-side partial step, so copies collapse before the shuffle and nothing is sorted. On a stream, without ``watermark``
     the state holds every key seen (exact, grows with the stream); with a watermark such as
     ``"3 days"`` copies are removed within that delay of the record timestamp and the state
     is bounded.
     """
     if df.isStreaming and watermark:
         return df.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return df.dropDuplicates(RECORD_KEY)
+    return df.dropDuplicates(RECORD_KEY) if df.isStreaming else df.distinct()

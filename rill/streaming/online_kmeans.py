@@ -17,13 +17,14 @@ has committed, so readers never see a partial state.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from rill.functions.records import with_vector
+from rill.functions.records import with_labeled_point, with_vector
 from rill.operators.kmeans import KMeansModel, assign, model_from_df, update
-from rill.operators.points import valid_labeled_points
 from rill.sources.files import number_lines, stream_lines
 from rill.streaming.runner import batch_path, read_batches, run_available, write_batch
 
@@ -69,6 +70,16 @@ class KMeansStateStore:
         write_batch(df.coalesce(1), self.root, batch_id)
         self._last = (batch_id, model)
 
+    def after_file(self, name: str, batch_id: int) -> KMeansModel | None:
+        """The state recorded before micro-batch ``batch_id`` for the training file ``name``, if any."""
+        try:
+            states = self.read_all()
+        except AnalysisException:
+            return None
+        own = (states.filter((F.col("batch_id") < batch_id) & F.array_contains(F.split("file", ","), name)))
+        newest = own.agg(F.max("batch_id")).first()[0]
+        return None if newest is None else model_from_df(own.filter(F.col("batch_id") == newest))
+
     def read_all(self) -> DataFrame:
         states = self.spark.read.parquet(self.root)
         return states.select(F.col("batch_id").cast("long"), "file", "cluster", "center", "weight")
@@ -137,11 +148,13 @@ def train_stream(spark: SparkSession, train_dir: str, initial: KMeansModel, stat
 def train_and_predict(spark: SparkSession, train_dir: str, test_dir: str, initial: KMeansModel,
                       state_dir: str, out_dir: str, checkpoint: str, decay: float = 0.0,
                       time_unit: str = "batches", dim: int = 3) -> DataFrame:
-    """Learn from training files and label test files of the same name with the updated model.
+    """Learn from training files and label every test file with the evolving model.
 
     Both folders are read as file streams, one file each per micro-batch, and unioned with a
-    ``role`` tag, so one query sees a training file and its test file together and updates
-    before it predicts. Returns (file, line, label, cluster) for every valid test line.
+    ``role`` tag. A test file is labelled with the state after the training file of its name if
+    that one has arrived, else with the newest state. Returns (file, line, label, cluster) for
+    every valid test line; the table under ``out_dir`` also has the other lines with their
+    ``error``.
     """
     store = KMeansStateStore(spark, state_dir, initial)
     train = stream_lines(spark, train_dir, max_files=1).withColumn("role", F.lit("training"))
@@ -150,20 +163,19 @@ def train_and_predict(spark: SparkSession, train_dir: str, test_dir: str, initia
     def handle(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            tests = valid_labeled_points(number_lines(df.filter(F.col("role") == "test")), dim)
-            labelled: list[DataFrame] = []
-
-            def predict(name: str, model: KMeansModel) -> None:
-                labelled.append(assign(tests.filter(F.col("file") == name), model)
-                                .select("file", "line", "label", "cluster"))
-
+            arrived = df.filter(F.col("role") == "test")
+            tests = with_labeled_point(number_lines(arrived), "value", dim)
+            states: dict[str, KMeansModel] = {}
             model, files = _train_files(df.filter(F.col("role") == "training"), store.before(batch_id),
-                                        dim, decay, time_unit, on_file=predict)
+                                        dim, decay, time_unit, on_file=states.__setitem__)
+            labelled: list[DataFrame] = []
+            for name in sorted(r.file for r in arrived.select("file").distinct().collect()):
+                state = states.get(name) or store.after_file(name, batch_id) or model
+                nearest = F.when(F.col("error").isNull(), F.col("cluster")).alias("cluster")
+                labelled.append(assign(tests.filter(F.col("file") == name), state)
+                                .select("file", "line", "label", nearest, "error"))
             if labelled:
-                out = labelled[0]
-                for part in labelled[1:]:
-                    out = out.unionByName(part)
-                write_batch(out, out_dir, batch_id)
+                write_batch(reduce(DataFrame.unionByName, labelled), out_dir, batch_id)
             store.write(batch_id, model, files)
         finally:
             df.unpersist()
@@ -171,4 +183,5 @@ def train_and_predict(spark: SparkSession, train_dir: str, test_dir: str, initia
     writer = (train.unionByName(test).writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     run_available(writer)
-    return read_batches(spark, out_dir, "file string, line int, label double, cluster int, batch_id bigint")
+    written = read_batches(spark, out_dir, "file string, line int, label double, cluster int, error string, batch_id bigint")
+    return written.filter(F.col("error").isNull()).drop("error")

@@ -16,6 +16,7 @@ batch is therefore scored again with the same model and replaces its own output.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -145,19 +146,25 @@ def retrain_and_serve(spark: SparkSession, records: DataFrame, snapshot: Callabl
     Round r fits on a fresh snapshot of ``sources[r % len(sources)]`` and publishes the next
     version; the query picks it up at its next micro-batch. Serving continues during a fit, so
     records that arrive meanwhile are scored by the version in service. After the last round the
-    query catches up with everything available and stops. Returns (version, source, n_rows).
+    query catches up with everything available and stops. A round whose fit fails is logged and
+    the version in service stays. Returns (version, source, n_rows) of the published versions.
     """
     history = []
     query = None
     try:
         for r in range(rounds):
             source = sources[r % len(sources)]
-            version, n_rows = retrain(store, pipeline, snapshot(source), source)
-            history.append((version, source, n_rows))
-            if query is None:
+            try:
+                version, n_rows = retrain(store, pipeline, snapshot(source), source)
+                history.append((version, source, n_rows))
+            except Exception:
+                logging.getLogger(__name__).exception("round %d on %s published no model", r, source)
+            if query is None and history:
                 query = serve_latest(spark, records, store, out_dir, checkpoint, every=every)
-            if r < rounds - 1:
+            if r < rounds - 1 and query is not None:
                 wait_seconds(query, serve_seconds)
+        if query is None:
+            raise RuntimeError("no round published a model")
         query.processAllAvailable()
     finally:
         if query is not None and query.isActive:

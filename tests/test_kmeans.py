@@ -157,3 +157,20 @@ def test_train_and_predict_resumes_like_one_run(spark, scratch):
     lay_out(f"{scratch}/two", list(enumerate(pairs))[2:])
     resumed = sorted(tuple(r) for r in run(f"{scratch}/two").collect())
     assert resumed == whole and len(whole) == 4 * 8
+
+
+def test_every_test_file_is_labelled_once_when_folders_are_out_of_step(spark, scratch):
+    init = model([[0, 0, 0], [10, 10, 10]], [0.5] * 2)
+    for folder, names in (("train", ("a", "c", "d")), ("test", ("a", "b", "c"))):
+        os.makedirs(f"{scratch}/{folder}")
+        for k, name in enumerate(names):
+            line = "[1,1,1]" if folder == "train" else "(0, [1,1,1])\nbad line\n(1, [9,9,9])"
+            with open(f"{scratch}/{folder}/{name}.txt", "w") as f:
+                f.write(line + "\n")
+            os.utime(f"{scratch}/{folder}/{name}.txt", (1_700_000_000 + 60 * k,) * 2)
+    out = train_and_predict(spark, f"{scratch}/train", f"{scratch}/test", init, f"{scratch}/state",
+                            f"{scratch}/out", f"{scratch}/ck")
+    rows = sorted((r.file, r.line) for r in out.collect())
+    assert rows == [(f"{n}.txt", k) for n in "abc" for k in (1, 3)]
+    errors = spark.read.parquet(f"{scratch}/out").filter("error is not null")
+    assert {r.error for r in errors.collect()} == {"unparsable"} and errors.count() == 3

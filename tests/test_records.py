@@ -105,3 +105,14 @@ def test_format_then_parse_is_identity(spark, rows):
         assert back_v[i] == list(r[1:])
         assert back_p[i] == (r[0], list(r[1:]))
         assert not any(math.isnan(x) for x in back_v[i])
+
+
+def test_lines_of_many_numbers_get_an_error_and_the_next_line_parses(spark):
+    from rill.functions.records import with_labeled_point, with_vector
+    many = ",".join(["1.5"] * 100_000)
+    vectors = [f"[{many}]", f"(100000,[{','.join(map(str, range(2000)))}],[{','.join(['1'] * 2000)}])", "[1,2,3]"]
+    rows = with_vector(spark.createDataFrame([(v,) for v in vectors], "value string"), "value", 3).collect()
+    assert [r.error for r in rows] == ["wrong_dimension", "wrong_dimension", None]
+    points = [f"(1, [{many}])", "1," + many.replace(",", " "), "1,1 2 3"]
+    rows = with_labeled_point(spark.createDataFrame([(v,) for v in points], "value string"), "value", 3).collect()
+    assert [r.error for r in rows] == ["wrong_dimension", "wrong_dimension", None]
