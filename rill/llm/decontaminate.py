@@ -101,18 +101,20 @@ def index_items(rows: list[tuple[int, str]], max_edits: float) -> Items | None:
     return Items(np.array(ids), chars, edits, length - Q + 1 - edits * Q, every[order], item[order], place[order], seen)
 
 
-def align(item: np.ndarray, region: np.ndarray, band: int) -> tuple[int, int]:
-    """The fewest edits between ``item`` and a part of ``region`` that starts in its first ``band``
-    characters and stays in those diagonals, and the end of that part."""
+def align(item: np.ndarray, region: np.ndarray, lead: int, band: int) -> tuple[int, int]:
+    """The fewest edits between ``item`` and a part of ``region``, and the end of that part.
+
+    The alignment stays in ``band`` diagonals, of which the first ``lead`` lie before the region.
+    """
     steps = np.arange(band)
-    padded = np.concatenate([region, np.zeros(max(0, len(item) + band - len(region)), region.dtype)])
+    padded = np.concatenate([np.zeros(lead, region.dtype), region, np.zeros(max(0, len(item) + band - len(region)), region.dtype)])
     cost = np.zeros(band, dtype=np.int64)
     for i, letter in enumerate(item):
         skip = np.append(cost[1:], cost[-1] + 1) + 1
         cost = np.minimum(cost + (padded[i:i + band] != letter), skip)
         cost = np.minimum.accumulate(cost - steps) + steps
     best = int(np.argmin(cost))
-    return int(cost[best]), min(len(item) + best, len(region))
+    return int(cost[best]), min(max(len(item) + best - lead, 0), len(region))
 
 
 def _search(texts: list[str], items: Items) -> list[list[tuple]]:
@@ -137,16 +139,17 @@ def _search(texts: list[str], items: Items) -> list[list[tuple]]:
         for key in keys[hits >= items.least[keys // span]]:
             k, begin = int(key // span), int(key % span)
             wide = int(items.edits[k]) + 1
-            begin = begin * wide - longest
-            middle = min(max(begin + wide + len(items.chars[k]) // 2, 0), len(chars) - 1)
+            begin = (begin - 1) * wide - longest
+            middle = min(max(begin + 2 * wide + len(items.chars[k]) // 2, 0), len(chars) - 1)
             doc = int(np.searchsorted(ends, at[middle]))
             low = np.searchsorted(at, ends[doc - 1] + 1) if doc else 0
             high = np.searchsorted(at, ends[doc])
-            begin = max(begin, low)
-            region = chars[begin:min(begin + len(items.chars[k]) + 3 * wide, high)]
-            edits, end = align(items.chars[k], region, 3 * wide)
+            lead = max(low - begin, 0)
+            region = chars[begin + lead:max(begin + lead, min(begin + len(items.chars[k]) + 5 * wide, high))]
+            edits, end = align(items.chars[k], region, lead, 4 * wide)
             if edits <= items.edits[k] and edits < found.get((doc, k), (items.edits[k] + 1,))[0]:
-                _, back = align(items.chars[k][::-1], region[:end][::-1], wide)
+                begin += lead
+                _, back = align(items.chars[k][::-1], region[:end][::-1], wide, 2 * wide + 1)
                 zero = int(ends[doc - 1]) + 1 if doc else 0
                 found[doc, k] = (edits, int(at[begin + end - back]) - zero, int(at[begin + end - 1]) + 1 - zero)
     out: list[list[tuple]] = [[] for _ in texts]
