@@ -9,8 +9,9 @@ soon as all coordinates are hit, so the work per document is its length plus a c
 Bands of the signature give buckets. In each bucket every text is compared with the first one, and
 the exact similarity of the two sets decides. Those that are not similar stay for the next pass,
 with more texts to compare with, until none is left. So a group of near copies of any size costs
-one comparison per member, no pair is decided by the signature, and no bucket is capped. Equal texts count as one text
-throughout, and links are joined into classes.
+one comparison per member, no pair is decided by the signature, and no bucket is capped. Texts that
+could be similar to a member that had left by then are compared with it at the end. Equal texts
+count as one text throughout, and links are joined into classes.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.llm.licences import words_of
@@ -30,6 +31,8 @@ BANDS, ROWS = 21, 6
 COORDINATES = BANDS * ROWS
 #: Documents whose darts are in memory at once.
 BLOCK = 256
+#: Allowance for rounding where similarities are subtracted.
+ROUNDING = 1e-9
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -136,14 +139,15 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
             .select("id", F.array_distinct(windows).alias("set")))
 
 
-def similar_pairs(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
-    """Links (id, first) found by comparing the members of each bucket with its first one, then
-    those that are not similar to it with the next 4, 16, 64 and so on."""
-    links, width = None, 1
+def compared_pairs(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
+    """(id, first, alike) of compared texts, found by comparing the members of each bucket with its
+    first one, then those that are not similar to it with the next 4, 16, 64 and so on.
+
+    Pairs whose similarity ``alike`` is below ``2 * similarity - 1`` are left out.
+    """
+    compared, width = None, 1
     a = sets.select("id", F.col("set").alias("one"))
     b = sets.select(F.col("id").alias("first"), F.col("set").alias("other"))
-    both = F.size(F.array_intersect("one", "other"))
-    similar = both >= similarity * (F.size("one") + F.size("other") - both)
     while True:
         if width == 1:
             firsts = buckets.groupBy("bucket").agg(F.min("id").alias("first"))
@@ -152,14 +156,55 @@ def similar_pairs(buckets: DataFrame, sets: DataFrame, similarity: float) -> Dat
             firsts = buckets.withColumn("place", place).filter(F.col("place") <= width).select("bucket", F.col("id").alias("first"))
         members = settled(buckets.join(firsts, "bucket").filter("id > first"))
         if members.isEmpty():
-            return links
-        found = settled(members.select("id", "first").distinct().join(a, "id").join(b, "first").filter(similar).select("id", "first"))
-        links = found if links is None else links.unionByName(found)
+            return compared
+        scored = members.select("id", "first").distinct().join(a, "id").join(b, "first").select("id", "first", jaccard().alias("alike"))
+        near = settled(scored.filter(F.col("alike") >= 2 * similarity - 1 - ROUNDING))
+        compared = near if compared is None else compared.unionByName(near)
+        found = near.filter(F.col("alike") >= similarity)
         done = members.join(found, ["id", "first"]).select("bucket", "id").unionByName(firsts.select("bucket", F.col("first").alias("id")))
         buckets = settled(members.select("bucket", "id").distinct().join(done.distinct(), ["bucket", "id"], "left_anti"))
         width *= 4
 
 
+def jaccard() -> Column:
+    """The Jaccard similarity of the sets ``one`` and ``other``."""
+    both = F.size(F.array_intersect("one", "other"))
+    return both / (F.size("one") + F.size("other") - both)
+
+
+def links_past_firsts(compared: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (id, first) between texts that shared a bucket but were not compared, because one of
+    them was already linked to a first text to which the other is not similar.
+
+    One minus the similarity is a distance, so by the triangle inequality two texts can only be
+    similar if their similarities to the same first text differ by at most ``1 - similarity``.
+    Texts that are in the first text's class by other links need no comparison.
+    """
+    joined = (compared.filter(F.col("alike") >= similarity)
+              .select("first", F.col("id").alias("inner"), F.col("alike").alias("close")))
+    apart = (compared.filter(F.col("alike") < similarity)
+             .join(classes, "id", "left").withColumnRenamed("class", "mine")
+             .join(classes.select(F.col("id").alias("first"), F.col("class").alias("theirs")), "first")
+             .filter(~F.col("mine").eqNullSafe(F.col("theirs"))).select("id", "first", "alike"))
+    pairs = (apart.join(joined, "first").filter(F.col("close") - F.col("alike") <= 1 - similarity + ROUNDING)
+             .select("id", F.col("inner").alias("first")).distinct())
+    return (pairs.join(sets.select("id", F.col("set").alias("one")), "id")
+            .join(sets.select(F.col("id").alias("first"), F.col("set").alias("other")), "first")
+            .filter(jaccard() >= similarity).select("id", "first"))
+
+
+def bucket_classes(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
+    """(id, class) of the texts with a similar text in one of their buckets; None if no bucket has
+    two texts."""
+    compared = compared_pairs(buckets, sets, similarity)
+    if compared is None:
+        return None
+    links = compared.filter(F.col("alike") >= similarity).select("id", "first")
+    classes = link_classes(links)
+    more = settled(links_past_firsts(compared, classes, sets, similarity))
+    return classes if more.isEmpty() else link_classes(links.unionByName(more))
+
+
 def link_classes(links: DataFrame) -> DataFrame:
     """(id, class) of all linked ids; the class is its smallest id.
 
@@ -196,10 +241,10 @@ def duplicate_classes(docs: DataFrame, text: str = "text", similarity: float = 0
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     needed = buckets.join(shared, "bucket", "left_semi").select("id").distinct()
     sets = settled(shingle_sets(texts.join(needed, "id", "left_semi")))
-    links = similar_pairs(buckets, sets, similarity)
-    if links is None:
+    classes = bucket_classes(buckets, sets, similarity)
+    if classes is None:
         return members.select("doc_id", F.col("id").alias("class_id"))
-    return (members.join(link_classes(links), "id", "left")
+    return (members.join(classes, "id", "left")
             .select("doc_id", F.coalesce("class", "id").alias("class_id")))
 
 
