@@ -172,21 +172,44 @@ def jaccard() -> Column:
     return both / (F.size("one") + F.size("other") - both)
 
 
+def shared_sizes(sets: DataFrame) -> DataFrame:
+    """(id, size, held): the size of each set, and how many of its elements another set holds too."""
+    elements = sets.select("id", F.explode("set").alias("element"))
+    alone = (elements.groupBy("element").agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1")
+             .groupBy("id").agg(F.count("*").alias("alone")))
+    return (sets.select("id", F.size("set").alias("size")).join(alone, "id", "left")
+            .select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("held")))
+
+
 def links_past_firsts(compared: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links (id, first) between texts that shared a bucket but were not compared, because one of
     them was already linked to a first text to which the other is not similar.
 
-    One minus the similarity is a distance, so by the triangle inequality two texts can only be
-    similar if their similarities to the same first text differ by at most ``1 - similarity``.
-    Texts that are in the first text's class by other links need no comparison.
+    Texts that are in the first text's class by other links need no comparison. For the others, two
+    bounds leave out pairs that cannot be similar. One minus the similarity is a distance, so by the
+    triangle inequality the similarities to the same first text differ by at most
+    ``1 - similarity``. And two sets share no more than what either has in common with any other
+    set, which decides for most texts before they meet a partner.
     """
+    apart = settled(compared.filter(F.col("alike") < similarity)
+                    .join(classes, "id", "left").withColumnRenamed("class", "mine")
+                    .join(classes.select(F.col("id").alias("first"), F.col("class").alias("theirs")), "first")
+                    .filter(~F.col("mine").eqNullSafe(F.col("theirs"))).select("id", "first", "alike"))
     joined = (compared.filter(F.col("alike") >= similarity)
+              .join(apart.select("first").distinct(), "first", "left_semi")
               .select("first", F.col("id").alias("inner"), F.col("alike").alias("close")))
-    apart = (compared.filter(F.col("alike") < similarity)
-             .join(classes, "id", "left").withColumnRenamed("class", "mine")
-             .join(classes.select(F.col("id").alias("first"), F.col("class").alias("theirs")), "first")
-             .filter(~F.col("mine").eqNullSafe(F.col("theirs"))).select("id", "first", "alike"))
-    pairs = (apart.join(joined, "first").filter(F.col("close") - F.col("alike") <= 1 - similarity + ROUNDING)
+    involved = apart.select("id").unionByName(joined.select(F.col("inner").alias("id"))).distinct()
+    sizes = settled(shared_sizes(sets.join(involved, "id", "left_semi")))
+    joined = joined.join(sizes.select(F.col("id").alias("inner"), F.col("size").alias("inner_size"),
+                                      F.col("held").alias("inner_held")), "inner")
+    smallest = joined.groupBy("first").agg(F.min("inner_size").alias("smallest"))
+
+    def possible(held: Column, other_size: str) -> Column:
+        return held * (1 + similarity) + ROUNDING >= similarity * (F.col("size") + F.col(other_size))
+    hopeful = apart.join(sizes, "id").join(smallest, "first").filter(possible(F.col("held"), "smallest"))
+    pairs = (hopeful.join(joined, "first")
+             .filter((F.col("close") - F.col("alike") <= 1 - similarity + ROUNDING)
+                     & possible(F.least("held", "inner_held"), "inner_size"))
              .select("id", F.col("inner").alias("first")).distinct())
     return (pairs.join(sets.select("id", F.col("set").alias("one")), "id")
             .join(sets.select(F.col("id").alias("first"), F.col("set").alias("other")), "first")
