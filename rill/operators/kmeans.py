@@ -29,10 +29,6 @@ WEIGHT_FLOOR = 1e-16
 DYING_RATIO = 1e-8
 SPLIT_PERTURBATION = 1e-14
 
-# Above this many literal coordinates the distance is built from array functions instead of
-# one unrolled expression per centre.
-UNROLL_LIMIT = 512
-
 STATE_SCHEMA = "cluster int, center array<double>, weight double"
 
 
@@ -81,17 +77,9 @@ def _sql_double(x: float) -> str:
 def nearest_sql(features: str, model: KMeansModel) -> str:
     """SQL for struct<distance, cluster> of the nearest centre, lowest cluster id on ties.
 
-    Squared Euclidean distance, summed over coordinates in order in double precision. For
-    models up to ``UNROLL_LIMIT`` coordinates each distance is unrolled with literal centres;
-    larger models use array functions over one literal array of centres.
+    Squared Euclidean distance, summed over coordinates in order in double precision by array
+    functions over one literal array of centres, so the expression's size follows the model's.
     """
-    if len(model.centers) * model.dim <= UNROLL_LIMIT:
-        cands = []
-        for k, c in zip(model.clusters, model.centers):
-            terms = [f"(({features}[{i}] - {_sql_double(x)}) * ({features}[{i}] - {_sql_double(x)}))"
-                     for i, x in enumerate(c)]
-            cands.append(f"named_struct('distance', {' + '.join(terms)}, 'cluster', {int(k)})")
-        return f"array_min(array({', '.join(cands)}))"
     centers = ", ".join("array(" + ", ".join(_sql_double(x) for x in c) + ")" for c in model.centers)
     ids = ", ".join(str(int(k)) for k in model.clusters)
     return (f"array_min(transform(array({centers}), (c, j) -> named_struct("

@@ -98,7 +98,8 @@ def als_recommend(spark: SparkSession, sf_dir: str, rank: int = 8, max_iter: int
     ratings = pairs.groupBy("account", "bucket").agg(F.sum("count").alias("rating"))
     users = dense_ids(ratings.select("account").distinct(), "account", "user")
     indexed = ratings.join(users, "account")
-    als = ALS(userCol="user", itemCol="bucket", ratingCol="rating", implicitPrefs=True, rank=rank,
+    blocks = max(10, spark.sparkContext.defaultParallelism)
+    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, userCol="user", itemCol="bucket", ratingCol="rating", implicitPrefs=True, rank=rank,
               maxIter=max_iter, seed=seed, coldStartStrategy="drop")
     model = als.fit(indexed)
     return model.transform(indexed).select("account", "bucket", "rating", "prediction")

@@ -102,8 +102,9 @@ def fold_kmeans_over_files(spark: SparkSession, sf_dir: str, decay: float, time_
     path = new_work_dir(spark, "kmeans-fold")
     valid = ops.valid_vectors(raw, DIM, keep=("file",))
     # The schedule has one row per file, so it is a bounded broadcast side.
-    valid.join(F.broadcast(schedule), "file").select("batch", "features").write.partitionBy(
-        "batch").parquet(path)
+    # Rebalancing gathers a batch's points into few files and splits batches that are large.
+    batches = valid.join(F.broadcast(schedule), "file").select("batch", "features").hint("rebalance", "batch")
+    batches.write.partitionBy("batch").parquet(path)
     present = {r.batch for r in spark.read.parquet(path).select("batch").distinct().collect()}
     model = start_model(spark, sf_dir)
     empty = spark.createDataFrame([], "features array<double>")
@@ -141,7 +142,8 @@ def _split(points: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fit_one_vs_rest(train: DataFrame):
-    base = LogisticRegression(featuresCol="vec", labelCol="label", maxIter=100, regParam=0.0)
+    """One logistic model per label. The small L2 term lets the fit of separable classes converge."""
+    base = LogisticRegression(featuresCol="vec", labelCol="label", maxIter=100, regParam=1e-4)
     return OneVsRest(classifier=base, featuresCol="vec", labelCol="label").fit(train)
 
 

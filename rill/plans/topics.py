@@ -136,9 +136,11 @@ def retrain_swap_serving(spark: SparkSession, sf_dir: str, rounds: int = 2,
 
 
 def online_logistic_sgd(spark: SparkSession, sf_dir: str, topic: str = "topic-0",
-                        num_features: int = 1000) -> DataFrame:
+                        num_features: int = 1000, parts: int = 2) -> DataFrame:
     """Logistic regression by gradient descent, updated from every micro-batch of a topic.
 
+    Each micro-batch is handled in ``parts`` ranges of offsets, oldest first, because a topic read
+    from a dump arrives as one micro-batch and one descent of 50 steps leaves the fit unfinished.
     The weights after each micro-batch are written to ``<state>/batch_id=<n>``; a replayed
     batch starts again from the weights of batch n - 1.
     """
@@ -157,9 +159,13 @@ def online_logistic_sgd(spark: SparkSession, sf_dir: str, topic: str = "topic-0"
 
     def handle(df: DataFrame, batch_id: int) -> None:
         feats = hashed_term_counts(tokenize(df, "text"), "tokens", num_features=num_features)
-        feats = feats.select(F.col("label").cast("double").alias("label"), "counts").persist()
+        feats = feats.select("offset", F.col("label").cast("double").alias("label"), "counts").persist()
         try:
-            w = sgd_logistic_batch(feats, weights_before(batch_id))
+            w = weights_before(batch_id)
+            cuts = feats.agg(F.percentile_approx("offset", [k / parts for k in range(1, parts)])).first()[0] or []
+            place = sum((F.when(F.col("offset") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+            for part in range(parts):
+                w = sgd_logistic_batch(feats.filter(place == part), w)
         finally:
             feats.unpersist()
         write_batch(spark.createDataFrame(list(enumerate(w)), "bucket int, weight double").coalesce(1),
