@@ -31,6 +31,8 @@ BANDS, ROWS = 21, 6
 COORDINATES = BANDS * ROWS
 #: Documents whose darts are in memory at once.
 BLOCK = 256
+#: 64-bit words of the bitmaps that rule out pairs before their sets are compared; a power of two.
+PARITY_WORDS = 16
 #: Allowance for rounding where similarities are subtracted.
 ROUNDING = 1e-9
 
@@ -172,24 +174,35 @@ def jaccard() -> Column:
     return both / (F.size("one") + F.size("other") - both)
 
 
-def shared_sizes(sets: DataFrame) -> DataFrame:
-    """(id, size, held): the size of each set, and how many of its elements another set holds too."""
+def set_outlines(sets: DataFrame) -> DataFrame:
+    """(id, size, held, parity): the size of each set, how many of its elements another set holds
+    too, and a bitmap in which each element flips one bit."""
     elements = sets.select("id", F.explode("set").alias("element"))
     alone = (elements.groupBy("element").agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1")
              .groupBy("id").agg(F.count("*").alias("alone")))
-    return (sets.select("id", F.size("set").alias("size")).join(alone, "id", "left")
-            .select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("held")))
+    flips = [F.bit_xor(F.expr(f"if((element >> 6 & {PARITY_WORDS - 1}) = {k}, shiftleft(1L, element & 63), 0L)"))
+             for k in range(PARITY_WORDS)]
+    return (elements.groupBy("id").agg(F.count("*").alias("size"), F.array(*flips).alias("parity")).join(alone, "id", "left")
+            .select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("held"), "parity"))
+
+
+def least_difference(one: str, other: str) -> Column:
+    """A lower bound for the number of elements that only one of two sets holds, from their bitmaps:
+    common elements flip the same bits, so every bit that differs needs an element of its own."""
+    bits = [F.bit_count(F.col(one)[k].bitwiseXOR(F.col(other)[k])) for k in range(PARITY_WORDS)]
+    return sum(bits[1:], bits[0])
 
 
 def links_past_firsts(compared: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links (id, first) between texts that shared a bucket but were not compared, because one of
     them was already linked to a first text to which the other is not similar.
 
-    Texts that are in the first text's class by other links need no comparison. For the others, two
+    Texts that are in the first text's class by other links need no comparison. For the others, three
     bounds leave out pairs that cannot be similar. One minus the similarity is a distance, so by the
     triangle inequality the similarities to the same first text differ by at most
-    ``1 - similarity``. And two sets share no more than what either has in common with any other
-    set, which decides for most texts before they meet a partner.
+    ``1 - similarity``. Two sets share no more than what either has in common with any other set,
+    which decides for most texts before they meet a partner. And bitmaps of two sets differ in no
+    more bits than the sets differ in elements, which decides for most pairs of short texts.
     """
     apart = settled(compared.filter(F.col("alike") < similarity)
                     .join(classes, "id", "left").withColumnRenamed("class", "mine")
@@ -199,17 +212,21 @@ def links_past_firsts(compared: DataFrame, classes: DataFrame, sets: DataFrame,
               .join(apart.select("first").distinct(), "first", "left_semi")
               .select("first", F.col("id").alias("inner"), F.col("alike").alias("close")))
     involved = apart.select("id").unionByName(joined.select(F.col("inner").alias("id"))).distinct()
-    sizes = settled(shared_sizes(sets.join(involved, "id", "left_semi")))
+    sizes = settled(set_outlines(sets.join(involved, "id", "left_semi")))
     joined = joined.join(sizes.select(F.col("id").alias("inner"), F.col("size").alias("inner_size"),
-                                      F.col("held").alias("inner_held")), "inner")
+                                      F.col("held").alias("inner_held"),
+                                      F.col("parity").alias("inner_parity")), "inner")
     smallest = joined.groupBy("first").agg(F.min("inner_size").alias("smallest"))
 
     def possible(held: Column, other_size: str) -> Column:
         return held * (1 + similarity) + ROUNDING >= similarity * (F.col("size") + F.col(other_size))
+    # Sets of that similarity differ in at most this part of their summed sizes.
+    most = (1 - similarity) / (1 + similarity)
     hopeful = apart.join(sizes, "id").join(smallest, "first").filter(possible(F.col("held"), "smallest"))
     pairs = (hopeful.join(joined, "first")
              .filter((F.col("close") - F.col("alike") <= 1 - similarity + ROUNDING)
-                     & possible(F.least("held", "inner_held"), "inner_size"))
+                     & possible(F.least("held", "inner_held"), "inner_size")
+                     & (least_difference("parity", "inner_parity") <= most * (F.col("size") + F.col("inner_size")) + ROUNDING))
              .select("id", F.col("inner").alias("first")).distinct())
     return (pairs.join(sets.select("id", F.col("set").alias("one")), "id")
             .join(sets.select(F.col("id").alias("first"), F.col("set").alias("other")), "first")
