@@ -97,7 +97,5 @@ def one_hot_labels(points: DataFrame, label: str = "label", out: str = "one_hot"
     usable = points.filter((F.col(label) >= 0) & (F.col(label) == F.floor(F.col(label))))
     top = usable.agg(F.max(label)).first()[0]
     size = int(top) if top is not None else 0
-    slots = [F.when(F.col(label) == F.lit(float(j)), F.lit(1.0)).otherwise(F.lit(0.0))
-             for j in range(size)]
-    vec = F.array(*slots) if slots else F.array().cast("array<double>")
-    return usable.withColumn(out, vec)
+    slots = F.sequence(F.lit(0), F.lit(size - 1)) if size else F.array().cast("array<int>")
+    return usable.withColumn(out, F.transform(slots, lambda j: (j == F.col(label)).cast("double")))

@@ -1,7 +1,8 @@
 """Named streaming and retraining jobs over the Kafka record dump ``messages``.
 
 The dump folder is read as a file stream restricted to ``messages.parquet``, which stands in for
-a live topic: a live deployment passes ``rill.sources.kafka.stream_topic`` instead. Each job
+a live topic: a live deployment reads ``rill.sources.kafka.stream_topic`` instead, and
+``rill.streaming.serving.serve_topic`` goes from servers and topic to a running sink. Each job
 writes under a fresh folder of the shared working root, with its checkpoint beside its output.
 """
 
@@ -18,7 +19,7 @@ from rill.plans.messages import messages
 from rill.plans.text import fit_app_model, scoring_docs
 from rill.session import new_work_dir
 from rill.sources.kafka import KAFKA_COLUMNS, distinct_records, stream_record_dump
-from rill.streaming.runner import batch_path, read_batches, run_available, write_batch
+from rill.streaming.runner import batch_path, read_batches, run_available, write_batch, write_stream
 from rill.streaming.serving import ModelStore, retrain, retrain_and_serve, score_records, serve_latest, served
 
 DUMP_GLOB = "messages.parquet"
@@ -48,9 +49,7 @@ def score_topic_stream(spark: SparkSession, sf_dir: str, topic: str) -> DataFram
     model = fit_app_model(spark, sf_dir)
     out, ck = _work(spark, f"score-{topic}")
     stream = distinct_records(record_stream(spark, sf_dir, topic)).filter(F.col("value").isNotNull())
-    scored = score_records(model, stream)
-    writer = scored.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-    run_available(writer.outputMode("append"))
+    run_available(write_stream(score_records(model, stream), "parquet", ck, out))
     return spark.read.parquet(out).select("topic", "partition", "offset", "words", "probability",
                                           "prediction")
 

@@ -22,12 +22,13 @@ from collections.abc import Callable
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from rill.operators import classify
 from rill.operators.messages import decode_payload
-from rill.sources.kafka import distinct_records
-from rill.streaming.runner import batch_path, read_batches, wait_seconds, write_batch
+from rill.sources.kafka import distinct_records, stream_topic
+from rill.streaming.runner import batch_path, read_batches, wait_seconds, write_batch, write_stream
 
 PUBLISHED_SCHEMA = "model_version int, source_topic string, n_rows bigint, path string"
 SERVED_SCHEMA = ("topic string, partition int, offset bigint, words string, model_version int, "
@@ -40,6 +41,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The model used last; the others are read again from their folder.
         self._models: dict[int, PipelineModel] = {}
 
     def published(self) -> DataFrame:
@@ -62,13 +64,15 @@ class ModelStore:
         classify.save_model(model, path)
         entry = self.spark.createDataFrame([(version, source, int(n_rows), path)], PUBLISHED_SCHEMA)
         entry.coalesce(1).write.mode("append").json(f"{self.root}/published")
-        self._models[version] = model
+        self._models = {version: model}
         return version
 
     def load(self, version: int) -> PipelineModel:
-        if version not in self._models:
-            self._models[version] = classify.load_model(f"{self.root}/models/v{version:06d}")
-        return self._models[version]
+        model = self._models.get(version)
+        if model is None:
+            model = classify.load_model(f"{self.root}/models/v{version:06d}")
+            self._models = {version: model}
+        return model
 
     def source_of(self, version: int) -> str:
         row = self.published().filter(F.col("model_version") == version).first()
@@ -110,6 +114,19 @@ def score_records(model: PipelineModel, records: DataFrame) -> DataFrame:
     return classify.class_one(scored, ["topic", "partition", "offset", "words"])
 
 
+def serve_topic(spark: SparkSession, model: PipelineModel, servers: str, topic: str, sink: str = "console",
+                path: str | None = None, checkpoint: str | None = None, starting: str = "latest",
+                every: str = "5 seconds") -> StreamingQuery:
+    """Start scoring a live topic with a fitted model; the caller stops the returned query.
+
+    ``sink`` is a stream format: ``console`` prints each micro-batch, ``parquet`` appends to ``path``.
+    With ``checkpoint`` a restart goes on after the last committed offset. Kafka hands out each
+    offset once, so no record is looked for twice and the stream keeps no state.
+    """
+    scored = score_records(model, stream_topic(spark, servers, topic, starting))
+    return write_stream(scored, sink, checkpoint, path).trigger(processingTime=every).start()
+
+
 def serve_latest(spark: SparkSession, records: DataFrame, store: ModelStore, out_dir: str,
                  checkpoint: str, every: str | None = None,
                  dedupe_watermark: str | None = None):

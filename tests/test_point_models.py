@@ -61,3 +61,38 @@ def test_classifiers_find_the_clusters(spark, folder, scratch):
                                          classifier_scorer(tree, points.DIM),
                                          "file string, line int, label double, prediction double", max_files=100))
     assert {k: v for k, v in streamed.items() if k in by_tree} == by_tree
+
+
+def test_one_hot_labels(spark, folder):
+    rows = {(r.file, r.line): r.label for r in points.test_vectors(spark, folder).collect()}
+    whole = {k: v for k, v in rows.items() if v >= 0 and v == int(v)}
+    top = int(max(whole.values()))
+    got = {(r.file, r.line): r.one_hot for r in points.one_hot_labels(spark, folder).collect()}
+    assert got == {k: [float(j == v) for j in range(top)] for k, v in whole.items()}
+
+
+@pytest.mark.parametrize("job, decay, per_point", [(points.kmeans_decay_batches, 0.5, False), (points.kmeans_decay_points, 0.99, True)])
+def test_decayed_centres(spark, data_dir, job, decay, per_point):
+    folder = f"{data_dir}/sf0.001"
+    files = defaultdict(list)
+    for r in points.training_vectors(spark, folder).collect():
+        files[r.file].append(list(r.features))
+    times = {r.file: r.file_time for r in table(spark, folder, "train_points").select("file", "file_time").collect()}
+    start = sorted(table(spark, folder, "start_centers").collect(), key=lambda r: r.cluster)
+    centres, weights = np.array([list(r.center) for r in start]), np.array([float(r.weight) for r in start])
+    for name in sorted(times, key=lambda f: (times[f], f)):
+        batch = np.array(files[name]).reshape(-1, centres.shape[1])
+        nearest = ((batch[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        weights = weights * (decay ** len(batch) if per_point else decay)
+        for j in set(nearest):
+            mine = batch[nearest == j]
+            centres[j] = (centres[j] * weights[j] + mine.sum(axis=0)) / (weights[j] + len(mine))
+            weights[j] += len(mine)
+        if weights.min() < 1e-8 * weights.max():
+            dying, heavy = weights.argmin(), weights.argmax()
+            weights[[dying, heavy]] = (weights[dying] + weights[heavy]) / 2
+            shift = 1e-14 * np.maximum(abs(centres[heavy]), 1)
+            centres[dying], centres[heavy] = centres[heavy] - shift, centres[heavy] + shift
+    got = sorted(job(spark, folder).collect(), key=lambda r: r.cluster)
+    assert np.allclose([r.weight for r in got], weights, rtol=1e-6)
+    assert np.allclose([list(r.center) for r in got], centres, rtol=1e-6)
