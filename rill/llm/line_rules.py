@@ -62,31 +62,25 @@ def line_hashes(text: Column) -> Column:
         F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1).alias("words")))
 
 
-def shared_lines(docs: DataFrame, host: str, text: str, min_documents: int, min_part: float) -> DataFrame:
+def shared_lines(docs: DataFrame, host: str, text: str, min_documents: int) -> DataFrame:
     """Per host and text (by key): ``words`` on distinct lines and ``shared`` on lines above the limit.
 
     A line is above the limit if more than ``min_documents`` distinct documents of its host hold
-    it and they are more than the part ``min_part`` of the host's distinct documents.
+    it, however large the host is.
     """
     body = text_or_empty(text)
     lines = settled(docs.select(F.col(host).alias("host"), text_key(body).alias("key"), F.explode(line_hashes(body)).alias("x"))
                     .groupBy("host", "key", "x").agg(F.lit(1).alias("one"))
                     .select("host", "key", "x.line", "x.words"))
-    hosts = (lines.select("host", "key").distinct().groupBy(F.col("host").alias("_host"))
-             .agg(F.count("*").alias("documents")))
-    counts = lines.groupBy(F.col("host").alias("_at"), F.col("line").alias("_line")).agg(F.count("*").alias("n"))
-    common = (counts.filter(F.col("n") > min_documents)
-              .join(hosts, F.col("_at").eqNullSafe(F.col("_host")))
-              .filter(F.col("n") > min_part * F.col("documents"))
-              .select("_at", "_line", F.lit(True).alias("common")))
+    common = (lines.groupBy(F.col("host").alias("_at"), F.col("line").alias("_line")).agg(F.count("*").alias("n"))
+              .filter(F.col("n") > min_documents).select("_at", "_line", F.lit(True).alias("common")))
     marked = lines.join(common, F.col("host").eqNullSafe(F.col("_at")) & (F.col("line") == F.col("_line")), "left")
     return marked.groupBy("host", "key").agg(
         F.sum("words").alias("words"), F.sum(F.when(F.col("common"), F.col("words")).otherwise(0)).alias("shared"))
 
 
 def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", min_documents: int = 20,
-                    min_part: float = 0.001, max_shared: float = 0.8, min_words: int = 10,
-                    max_repeated: float = 0.2) -> DataFrame:
+                    max_shared: float = 0.8, min_words: int = 10, max_repeated: float = 0.2) -> DataFrame:
     """Add the text measures, ``base_failed``, ``shared_part`` and ``kept`` to ``docs``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeated`` of them in
@@ -94,7 +88,7 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", m
     lines above the limit hold. ``kept``: neither failed nor depleted, that is with at most
     ``max_shared`` of the words on such lines. Null and blank texts fail; a null host is a host.
     """
-    shared = shared_lines(docs, host, text, min_documents, min_part)
+    shared = shared_lines(docs, host, text, min_documents)
     ours = (text_measures(docs, text).withColumn("_key", text_key(text_or_empty(text))))
     part = F.coalesce(F.col("_shared") / F.col("_on_lines"), F.lit(0.0))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
