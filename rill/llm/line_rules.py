@@ -2,10 +2,10 @@
 
 Lines are normalised (lower case, letters only, single blanks) and hashed, and for each host the
 distinct documents that hold a line are counted; exact copies of a text count as one document. A
-line above the limit is boilerplate: a document of which too little is left without such lines is
-rejected, as is one that fails the rules on length and repetition.
+line above the limit is boilerplate and is removed from the text: a document of which too little is
+left is rejected, as is one that fails the rules on length and repetition.
 
-Only hashes and counts are shuffled, never text, and counts are combined before they move.
+Lines are counted by hashes alone. The text moves once, to meet the hashes of its common lines.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm.tables import read_table, settled, text_key, text_or_empty
+from rill.llm.tables import WORD, read_table, settled, text_or_empty
 
 BLANKS = " \t\n\x0b\x0c\r"
 WINDOW = 5
@@ -54,54 +54,61 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
             .drop("_lines", "_words", "_hashes", "_windows", "_order", "_twice"))
 
 
-def line_hashes(text: Column) -> Column:
-    """Distinct normalised lines with a letter, as (hash, words)."""
+def line_hashes(text: Column, host: Column) -> Column:
+    """A hash of the host and the normalised line for each line of a text; null for lines without a letter."""
     flat = F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\n]+", " "), "\n")
-    lines = F.filter(F.transform(flat, lambda x: F.trim(x)), lambda x: x != "")
-    return F.transform(F.array_distinct(lines), lambda x: F.struct(
-        F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1).alias("words")))
+    return F.transform(F.transform(flat, lambda x: F.trim(x)), lambda x: F.when(x != "", F.xxhash64(host, x)))
 
 
-def shared_lines(docs: DataFrame, host: str, text: str, min_documents: int) -> DataFrame:
-    """Per host and text (by key): ``words`` on distinct lines and ``shared`` on lines above the limit.
+def text_in_host(text: Column, host: Column) -> tuple[Column, Column]:
+    """96 bits that stand for a text of a host."""
+    return F.xxhash64(host, text).alias("_a"), F.hash(host, text).alias("_b")
+
+
+def common_lines(docs: DataFrame, host: str, text: str, min_documents: int) -> DataFrame:
+    """The hashes ``_common`` of the lines above the limit, for each text of a host that has any.
 
     A line is above the limit if more than ``min_documents`` distinct documents of its host hold
     it, however large the host is.
     """
     body = text_or_empty(text)
-    lines = settled(docs.select(F.col(host).alias("host"), text_key(body).alias("key"), F.explode(line_hashes(body)).alias("x"))
-                    .groupBy("host", "key", "x").agg(F.lit(1).alias("one"))
-                    .select("host", "key", "x.line", "x.words"))
-    common = (lines.groupBy(F.col("host").alias("_at"), F.col("line").alias("_line")).agg(F.count("*").alias("n"))
-              .filter(F.col("n") > min_documents).select("_at", "_line", F.lit(True).alias("common")))
-    marked = lines.join(common, F.col("host").eqNullSafe(F.col("_at")) & (F.col("line") == F.col("_line")), "left")
-    return marked.groupBy("host", "key").agg(
-        F.sum("words").alias("words"), F.sum(F.when(F.col("common"), F.col("words")).otherwise(0)).alias("shared"))
+    found = F.array_compact(F.array_distinct(line_hashes(body, F.col(host))))
+    lines = docs.select(*text_in_host(body, F.col(host)), F.explode(found).alias("line")).distinct()
+    common = lines.groupBy("line").agg(F.count("*").alias("n")).filter(F.col("n") > min_documents).select("line")
+    return settled(lines.join(common, "line").groupBy("_a", "_b").agg(F.collect_list("line").alias("_common")))
 
 
 def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", min_documents: int = 20,
                     max_shared: float = 0.8, min_words: int = 10, max_repeated: float = 0.2) -> DataFrame:
-    """Add the text measures, ``base_failed``, ``shared_part`` and ``kept`` to ``docs``.
+    """Add the text measures, ``own_text``, ``base_failed``, ``shared_part`` and ``kept`` to ``docs``.
 
-    ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeated`` of them in
-    repeated five-word windows. ``shared_part``: the part of the words (on distinct lines) that
-    lines above the limit hold. ``kept``: neither failed nor depleted, that is with at most
-    ``max_shared`` of the words on such lines. Null and blank texts fail; a null host is a host.
+    ``own_text``: the text without the lines above the limit. ``base_failed``: fewer than
+    ``min_words`` words, or more than ``max_repeated`` of them in repeated five-word windows.
+    ``shared_part``: the part of the words that went with the lines. ``kept``: neither failed nor
+    depleted, that is with at most ``max_shared`` of the words gone and ``min_words`` left. Null and
+    blank texts fail; a null host is a host.
     """
-    shared = shared_lines(docs, host, text, min_documents)
-    ours = (text_measures(docs, text).withColumn("_key", text_key(text_or_empty(text))))
-    part = F.coalesce(F.col("_shared") / F.col("_on_lines"), F.lit(0.0))
+    body, any_common = text_or_empty(text), F.col("_common").isNotNull()
+    a, b = text_in_host(body, F.col(host))
+    own = F.array_join(F.array_compact(F.zip_with(
+        F.split(body, "\n"), line_hashes(body, F.col(host)),
+        lambda line, h: F.when(~F.coalesce(F.array_contains("_common", h), F.lit(False)), line))), "\n")
+    left = F.when(any_common, F.regexp_count("own_text", F.lit(WORD))).otherwise(F.col("n_words"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    theirs = shared.select(F.col("host").alias("_host"), F.col("key").alias("_other"),
-                           F.col("words").alias("_on_lines"), F.col("shared").alias("_shared"))
-    return (ours.join(theirs, F.col(host).eqNullSafe(F.col("_host")) & (F.col("_key") == F.col("_other")), "left")
-            .withColumn("base_failed", failed).withColumn("shared_part", part)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("shared_part") <= max_shared))
-            .drop("_host", "_key", "_other", "_on_lines", "_shared"))
+    return (text_measures(docs, text).withColumns({"_a": a, "_b": b})
+            .join(common_lines(docs, host, text, min_documents), ["_a", "_b"], "left")
+            .withColumn("own_text", F.when(any_common, own).otherwise(F.col(text)))
+            .withColumn("_left", left)
+            .withColumn("base_failed", failed)
+            .withColumn("shared_part", F.when(any_common, 1 - F.col("_left") / F.col("n_words")).otherwise(0.0))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("_left") >= min_words)
+                        & (F.col("n_words") - F.col("_left") <= max_shared * F.col("n_words")))
+            .drop("_a", "_b", "_common", "_left"))
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The measures and the verdict of the rules for every document."""
+    """The measures, the verdict of the rules and the text without common lines for every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
     return judge_documents(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                        "n_repeat_words", "base_failed", "kept", "shared_part")
+                                        "n_repeat_words", "base_failed", "kept", "shared_part",
+                                        F.col("own_text").alias("text"))

@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus jobs: reading tables, cutting lineage, whole-text hashes."""
+"""Helpers shared by the corpus jobs: reading tables and cutting lineage."""
 
 from __future__ import annotations
 
@@ -24,9 +24,3 @@ def settled(df: DataFrame) -> DataFrame:
 
 def text_or_empty(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit(""))
-
-
-def text_key(text: Column) -> Column:
-    """96 bits that stand for a text: equal texts share them, and different texts do not in
-    practice, even over tens of billions of documents."""
-    return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"))
