@@ -29,31 +29,34 @@ class Template(NamedTuple):
     words: str
     key: str
     exact: bool = False
+    #: Words of which none may be among the two that follow.
+    barred: tuple[str, ...] = ()
 
 
-#: Licence phrases in lower-case words; ``key`` is the part that must stand word for word.
+#: Licence phrases in lower-case words; ``key`` is the part that must stand word for word. A licence
+#: that texts call by its name has only the name, as the words around it vary.
 TEMPLATES = (
     Template("cc-by", "cc by", "cc by", True),
     Template("gpl", "general public license", "general public license", True),
     Template("reserved", "all rights reserved", "all rights reserved", True),
-    Template("agpl", "gnu affero general public license", "affero general public license"),
-    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
+    Template("agpl", "affero general public license", "affero general public license"),
+    Template("apache-2.0", "apache license", "apache license", barred=("1", "v1")),
     Template("bsd", "redistribution and use in source and binary forms with or without modification "
                     "are permitted provided that the following conditions are met",
              "source and binary forms"),
-    Template("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    Template("cc-by-nc", "creative commons attribution noncommercial", "attribution noncommercial"),
-    Template("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
-    Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    Template("cc-by-sa", "creative commons attribution sharealike", "attribution sharealike"),
-    Template("cc0", "cc0 1 0 universal", "cc0"),
+    Template("cc-by-nc", "cc by nc", "cc by nc"),
+    Template("cc-by-nc", "attribution noncommercial", "attribution noncommercial"),
+    Template("cc-by-nd", "cc by nd", "cc by nd"),
+    Template("cc-by-sa", "cc by sa", "cc by sa"),
+    Template("cc-by-sa", "attribution sharealike", "attribution sharealike"),
+    Template("cc0", "cc0", "cc0"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose "
                     "with or without fee is hereby granted", "with or without fee"),
-    Template("lgpl", "gnu lesser general public license", "lesser general public license"),
-    Template("mit", "released under the mit license", "mit license"),
+    Template("lgpl", "lesser general public license", "lesser general public license"),
+    Template("mit", "mit license", "mit license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of "
                     "this software and associated documentation files", "hereby granted free of charge"),
-    Template("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+    Template("mpl", "mozilla public license", "mozilla public license"),
     Template("unlicense", "this is free and unencumbered software released into the public domain",
              "free and unencumbered software"),
 )
@@ -84,6 +87,7 @@ def _postings(templates, frequency: dict[str, int], anchors: int) -> list[tuple[
                 F.lit(words[offset]).alias("word"), F.lit(offset).alias("offset"),
                 F.lit(t.label).alias("label"), F.lit(t.exact).alias("exact"),
                 F.array(*map(F.lit, words)).alias("words"),
+                F.array(*map(F.lit, t.barred)).cast("array<string>").alias("barred"),
                 F.lit(key_at).alias("key_at"), F.lit(key_at + len(key)).alias("key_end"))))
     return entries
 
@@ -104,10 +108,12 @@ def scan_licences(docs: DataFrame, text: str = "text", templates=TEMPLATES, anch
     def place(hit: Column, p: Column) -> Column:
         start = hit - p["offset"]
         agree = F.transform(p["words"], lambda w, i: F.coalesce(F.get(words, start + i) == w, F.lit(False)))
+        after = F.array(*(F.get(words, start + F.size(p["words"]) + k) for k in range(2)))
+        free = ~F.coalesce(F.arrays_overlap(after, p["barred"]), F.lit(False))
         return F.struct(p["label"].alias("label"), p["exact"].alias("exact"), start.cast("long").alias("start"),
                         (F.size(F.filter(agree, lambda a: a)) / F.size(agree)).alias("share"),
-                        F.forall(F.slice(agree, p["key_at"] + 1, p["key_end"] - p["key_at"]),
-                                 lambda a: a).alias("key"))
+                        (free & F.forall(F.slice(agree, p["key_at"] + 1, p["key_end"] - p["key_at"]),
+                                         lambda a: a)).alias("key"))
 
     index = F.array(*(entry for _, entry in postings))
     hits = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(rare), i)))
