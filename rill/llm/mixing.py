@@ -21,6 +21,8 @@ from rill.llm.tables import WORD, read_table, settled, text_or_empty
 
 #: Parts of a source within which running totals are formed.
 PARTS = 1024
+#: Parts of the documents of a source that have about the same size.
+SIZE_PARTS = 16
 #: Slots that one row expands to.
 CHUNK = 4096
 #: Multipliers of the permutations: primes, of which one at least has no factor in common with the number of blocks.
@@ -123,14 +125,42 @@ def mix_sources(docs: DataFrame, text: str = "text", weights: tuple[float, ...]
             .select("doc_id", "source", "size", "source_size", "target", "taken", "first_shard"))
 
 
-def mix_documents(docs: DataFrame, text: str = "text", **settings) -> DataFrame:
-    """The mix in whole documents: each row of ``docs`` as often as the mix takes its words, rounded.
+def document_copies(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Add ``times``, how often to take each document as a whole so that its source comes to its target.
 
-    Takes the settings of ``mix_sources``. Rows with an equal ``doc_id`` are taken equally often;
+    The documents of a source stand in order of size, longest first, and the number of copies up to
+    each place is the source's ratio of target to size times the place, rounded. Neighbours are about
+    as long as each other, so what one has too much the next has too little, and the total misses the
+    target by about half of the longest document at most.
+    """
+    part = F.floor(4 * F.log2("size")) * SIZE_PARTS + F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SIZE_PARTS))
+    rows = sizes.filter("size > 0").withColumn("part", part)
+    ahead = F.coalesce(F.sum("n").over(Window.partitionBy("source").orderBy(F.col("part").desc())
+                                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ratios = targets.filter("source_size > 0").select(F.col("source").alias("_of"), (F.col("target") / F.col("source_size")).alias("ratio"))
+    parts = (rows.groupBy("source", "part").agg(F.count("*").alias("n")).withColumn("ahead", ahead)
+             .join(ratios, F.col("source").eqNullSafe(F.col("_of")))
+             .select(F.col("source").alias("_source"), F.col("part").alias("_part"), "ahead", "ratio"))
+    inside = F.row_number().over(Window.partitionBy("source", "part").orderBy(
+        F.col("size").desc(), F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id"))
+    up_to = lambda place: F.floor(F.col("ratio") * place + 0.5)
+    place = F.col("ahead") + F.col("inside")
+    return (rows.withColumn("inside", inside)
+            .join(parts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("part") == F.col("_part")))
+            .withColumn("times", (up_to(place) - up_to(place - 1)).cast("int"))
+            .select(*sizes.columns, "times"))
+
+
+def mix_documents(docs: DataFrame, text: str = "text", weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
+                  most: float = 2.0, seed: int = 17) -> DataFrame:
+    """The mix in whole documents: each row of ``docs`` as often as its source's target asks for.
+
+    Targets are those of ``mix_sources``. Rows with an equal ``doc_id`` are taken equally often;
     those without an id or without words are left out.
     """
-    taken = mix_sources(docs.select("doc_id", "source", F.col(text).alias("text")), **settings)
-    times = taken.groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times")).filter("_times > 0")
+    sizes = settled(docs.select("doc_id", "source", count_words(text_or_empty(text)).alias("size")))
+    copies = document_copies(sizes, settled(source_targets(sizes, weights, share, most)), seed)
+    times = copies.groupBy("doc_id").agg(F.max("times").alias("_times")).filter("_times > 0")
     return (docs.join(times, "doc_id").withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns))
 
 
