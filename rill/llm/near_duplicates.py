@@ -1,10 +1,11 @@
-"""Near-duplicate classes of documents by weighted minwise hashing with darts.
+"""Near-duplicate classes of documents by minwise hashing with darts.
 
-A document is the set of its five-word sequences, weighted by ``1 + ln(count)``. Each sequence owns
-a strip as wide as its weight, on which hashed darts arrive one after another; each dart hits one
-of the signature's coordinates, and the earliest dart of each coordinate is kept. Two documents
-agree in a coordinate with the probability of their weighted Jaccard similarity. Throwing stops as
-soon as all coordinates are hit, so the work per document is its length plus a constant.
+A document is the set of its five-word sequences, however often each occurs. Each sequence owns a
+strip as wide as its weight, on which hashed darts arrive one after another; each dart hits one of
+the signature's coordinates, and the earliest dart of each coordinate is kept. Two documents agree
+in a coordinate with the probability of their weighted Jaccard similarity. All weights are one here,
+so this is the similarity of the sets that links are defined by. Throwing stops as soon as all
+coordinates are hit, so the work per document is its length plus a constant.
 
 Bands of the signature give buckets. In each bucket every text is compared with the first one, and
 the exact similarity of the two sets decides. Those that are not similar stay for the next pass,
@@ -59,14 +60,13 @@ def shingles(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     return mix(out), np.repeat(np.arange(len(lengths)), counts)
 
 
-def weighted(elements: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (element, document) pairs with the weight ``1 + ln(count)``."""
+def distinct_pairs(elements: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (element, document) pairs."""
     order = np.lexsort((elements, docs))
     elements, docs = elements[order], docs[order]
     new = np.ones(len(elements), dtype=bool)
     new[1:] = (elements[1:] != elements[:-1]) | (docs[1:] != docs[:-1])
-    counts = np.diff(np.append(np.flatnonzero(new), len(elements)))
-    return elements[new], docs[new], 1 + np.log(counts)
+    return elements[new], docs[new]
 
 
 def dart_signatures(elements: np.ndarray, docs: np.ndarray, weights: np.ndarray, n_docs: int, patience: float = 5.0) -> np.ndarray:
@@ -118,7 +118,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             column = rows.column(1)
             lengths = np.diff(np.asarray(column.offsets)).astype(np.int64)
             words = np.asarray(column.flatten()).view(np.uint64)
-            signature = dart_signatures(*weighted(*shingles(words, lengths)), rows.num_rows)
+            elements, docs = distinct_pairs(*shingles(words, lengths))
+            signature = dart_signatures(elements, docs, np.ones(len(elements)), rows.num_rows)
             keys = band_keys(signature)
             offsets = pa.array(np.arange(rows.num_rows + 1, dtype=np.int32) * BANDS)
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))], ["id", "bands"])
