@@ -13,20 +13,23 @@ from pyspark.sql import functions as F
 
 from rill.functions.text import hashed_term_counts, tokenize
 from rill.operators import classify
-from rill.operators.messages import training_snapshot as snapshot_of
+from rill.operators.messages import training_rows, training_snapshot as snapshot_of
 from rill.operators.regression import sgd_logistic_batch
 from rill.plans.messages import messages
 from rill.plans.text import fit_app_model, scoring_docs
 from rill.session import new_work_dir
-from rill.sources.kafka import KAFKA_COLUMNS, distinct_records, stream_record_dump
-from rill.streaming.runner import batch_path, read_batches, run_available, write_batch, write_stream
-from rill.streaming.serving import ModelStore, retrain, retrain_and_serve, score_records, serve_latest, served
+from rill.sources.kafka import KAFKA_COLUMNS, KAFKA_SCHEMA, stream_record_dump
+from rill.streaming.ledger import OffsetLedger, write_each_once
+from rill.streaming.runner import batch_path, read_batches, run_available, write_batch
+from rill.streaming.serving import (SCORED_SCHEMA, ModelStore, retrain, retrain_and_serve, score_records, serve_latest,
+                                    served)
+from rill.streaming.trends import AccountTable, PredictionTrend
 
 DUMP_GLOB = "messages.parquet"
 TOPICS = ["topic-0", "topic-1"]
 
 
-def record_stream(spark: SparkSession, sf_dir: str, topic: str) -> DataFrame:
+def record_stream(spark: SparkSession, sf_dir: str, topic: str | None) -> DataFrame:
     return stream_record_dump(spark, sf_dir, topic, file_glob=DUMP_GLOB)
 
 
@@ -38,20 +41,40 @@ def _work(spark: SparkSession, name: str) -> tuple[str, str]:
 def topic_stream_read(spark: SparkSession, sf_dir: str, topic: str = "input") -> DataFrame:
     """Append every distinct record of a topic to a Parquet table, checkpointed."""
     out, ck = _work(spark, "topic-stream")
-    stream = distinct_records(record_stream(spark, sf_dir, topic))
-    writer = stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-    run_available(writer.outputMode("append"))
-    return spark.read.parquet(out).select(*KAFKA_COLUMNS)
+    run_available(write_each_once(record_stream(spark, sf_dir, topic), ck, lambda fresh, at: write_batch(fresh, out, at)))
+    return read_batches(spark, out, KAFKA_SCHEMA).select(*KAFKA_COLUMNS)
+
+
+def topic_offset_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pass on every record of all topics once, and account for the offsets that arrived."""
+    out, ck = _work(spark, "offset-ledger")
+    run_available(write_each_once(record_stream(spark, sf_dir, None), ck, lambda fresh, at: write_batch(fresh, out, at)))
+    return OffsetLedger(spark, f"{ck}-offsets").ranges()
 
 
 def score_topic_stream(spark: SparkSession, sf_dir: str, topic: str) -> DataFrame:
     """Score every distinct non-null record of ``topic`` with the app model fitted once."""
     model = fit_app_model(spark, sf_dir)
     out, ck = _work(spark, f"score-{topic}")
-    stream = distinct_records(record_stream(spark, sf_dir, topic)).filter(F.col("value").isNotNull())
-    run_available(write_stream(score_records(model, stream), "parquet", ck, out))
-    return spark.read.parquet(out).select("topic", "partition", "offset", "words", "probability",
-                                          "prediction")
+    run_available(write_each_once(record_stream(spark, sf_dir, topic), ck,
+                                  lambda fresh, at: write_batch(score_records(model, fresh), out, at)))
+    return read_batches(spark, out, SCORED_SCHEMA)
+
+
+def prediction_trend(spark: SparkSession, sf_dir: str, topic: str = "input") -> DataFrame:
+    """Scored and positive records of a topic per hour of record time."""
+    root = new_work_dir(spark, "prediction-trend")
+    trend = PredictionTrend(spark, f"{root}/trend", fit_app_model(spark, sf_dir))
+    run_available(write_each_once(record_stream(spark, sf_dir, topic), f"{root}/checkpoint", trend.add))
+    return trend.hours()
+
+
+def account_latest_prediction(spark: SparkSession, sf_dir: str, topic: str = "input") -> DataFrame:
+    """The newest text of every account and its predicted class."""
+    root = new_work_dir(spark, "account-latest")
+    accounts = AccountTable(spark, f"{root}/accounts", fit_app_model(spark, sf_dir))
+    run_available(write_each_once(record_stream(spark, sf_dir, topic), f"{root}/checkpoint", accounts.update))
+    return accounts.newest()
 
 
 def score_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -145,7 +168,6 @@ def online_logistic_sgd(spark: SparkSession, sf_dir: str, topic: str = "topic-0"
     """
     root = new_work_dir(spark, "online-logistic")
     state_dir, ck = f"{root}/state", f"{root}/checkpoint"
-    rows = snapshot_of(record_stream(spark, sf_dir, topic), topic)
     last: dict[int, list[float]] = {}
 
     def weights_before(batch_id: int) -> list[float]:
@@ -157,7 +179,7 @@ def online_logistic_sgd(spark: SparkSession, sf_dir: str, topic: str = "topic-0"
         return [float(r.weight) for r in prev]
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        feats = hashed_term_counts(tokenize(df, "text"), "tokens", num_features=num_features)
+        feats = hashed_term_counts(tokenize(training_rows(df), "text"), "tokens", num_features=num_features)
         feats = feats.select("offset", F.col("label").cast("double").alias("label"), "counts").persist()
         try:
             w = weights_before(batch_id)
@@ -172,7 +194,7 @@ def online_logistic_sgd(spark: SparkSession, sf_dir: str, topic: str = "topic-0"
         last.clear()
         last[batch_id] = w
 
-    run_available(rows.writeStream.foreachBatch(handle).option("checkpointLocation", ck))
+    run_available(write_each_once(record_stream(spark, sf_dir, topic), ck, handle))
     states = read_batches(spark, state_dir)
     newest = states.agg(F.max("batch_id")).first()[0]
     return states.filter(F.col("batch_id") == newest).select("bucket", "weight")

@@ -14,9 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Keeps the state of streams on the executors' disks, with checkpoints, instead of in their heap.
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 RECORD_KEY = ["topic", "partition", "offset"]
 
 KAFKA_SCHEMA = T.StructType(
@@ -86,18 +83,10 @@ def stream_record_dump(spark: SparkSession, folder: str, topic: str | list[str]
     return df if cond is None else df.filter(cond)
 
 
-def distinct_records(df: DataFrame, watermark: str | None = None) -> DataFrame:
-    """One row per record position; copies of a record are equal, so any copy may survive.
+def distinct_records(records: DataFrame) -> DataFrame:
+    """One row per record of a bounded table; copies of a record are equal, so any copy may survive.
 
-    On a batch table this is a hash aggregation over all columns, in which copies are equal, with
-    a map-side partial step, so copies collapse before the shuffle and nothing is sorted. On a
-    stream, without ``watermark`` the state holds every key seen (exact, grows with the stream); with
-    a watermark such as ``"3 days"`` the state is bounded, and records that arrive later than that
-    are dropped. The session's new streams then keep their state in RocksDB.
+    This is a hash aggregation over all columns with a map-side partial step, so copies collapse
+    before the shuffle and nothing is sorted. For streams see ``rill.streaming.ledger``.
     """
-    if not df.isStreaming:
-        return df.distinct()
-    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE_STORE)
-    if watermark:
-        return df.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
-    return df.dropDuplicates(RECORD_KEY)
+    return records.distinct()

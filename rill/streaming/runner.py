@@ -12,6 +12,7 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BatchFn = Callable[[DataFrame, int], DataFrame | None]
@@ -35,8 +36,8 @@ def batch_writer(out_dir: str, fn: BatchFn) -> Callable[[DataFrame, int], None]:
     return handle
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
-    """The committed output of all micro-batches, with ``batch_id``."""
+def read_batches(spark: SparkSession, out_dir: str, schema: str | StructType | None = None) -> DataFrame:
+    """The committed output of all micro-batches, with ``batch_id`` unless ``schema`` leaves it out."""
     reader = spark.read
     if schema:
         reader = reader.schema(schema)

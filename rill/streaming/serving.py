@@ -27,10 +27,12 @@ from pyspark.sql.utils import AnalysisException
 
 from rill.operators import classify
 from rill.operators.messages import decode_payload
-from rill.sources.kafka import distinct_records, stream_topic
+from rill.sources.kafka import stream_topic
+from rill.streaming.ledger import write_each_once
 from rill.streaming.runner import batch_path, read_batches, wait_seconds, write_batch, write_stream
 
 PUBLISHED_SCHEMA = "model_version int, source_topic string, n_rows bigint, path string"
+SCORED_SCHEMA = "topic string, partition int, offset bigint, words string, probability double, prediction double"
 SERVED_SCHEMA = ("topic string, partition int, offset bigint, words string, model_version int, "
                  "source_topic string, probability double, prediction double, batch_id bigint")
 
@@ -107,11 +109,12 @@ def _batch_version(spark: SparkSession, log_dir: str, batch_id: int, store: Mode
     return newest[0]
 
 
-def score_records(model: PipelineModel, records: DataFrame) -> DataFrame:
-    """Decoded, non-null records scored: position, words, probability of class 1, prediction."""
-    decoded = decode_payload(records.filter(F.col("value").isNotNull()))
+def score_records(model: PipelineModel, records: DataFrame,
+                  keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+    """Decoded, non-null records scored: ``keep``, words, probability of class 1, prediction."""
+    decoded = decode_payload(records.filter(F.col("value").isNotNull()), keep=keep)
     scored = classify.score(model, decoded.withColumn("text", F.col("words")))
-    return classify.class_one(scored, ["topic", "partition", "offset", "words"])
+    return classify.class_one(scored, [*keep, "words"])
 
 
 def serve_topic(spark: SparkSession, model: PipelineModel, servers: str, topic: str, sink: str = "console",
@@ -129,23 +132,25 @@ def serve_topic(spark: SparkSession, model: PipelineModel, servers: str, topic:
 
 def serve_latest(spark: SparkSession, records: DataFrame, store: ModelStore, out_dir: str,
                  checkpoint: str, every: str | None = None,
-                 dedupe_watermark: str | None = None):
+                 on_version: Callable[[int, int], None] | None = None) -> StreamingQuery:
     """Start serving a stream of Kafka records with the newest published model.
 
     Returns the running query (``availableNow`` when ``every`` is None). Every row carries its
-    model version and that version's source topic.
+    model version and that version's source topic. ``on_version`` is told each micro-batch and its
+    version once that is recorded and before rows are written; an error that it raises stops the query.
     """
     log_dir = f"{checkpoint.rstrip('/')}-versions"
-    stream = distinct_records(records, dedupe_watermark)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         version = _batch_version(spark, log_dir, batch_id, store)
+        if on_version is not None:
+            on_version(batch_id, version)
         scored = score_records(store.load(version), df)
         scored = scored.withColumns({"model_version": F.lit(version),
                                      "source_topic": F.lit(store.source_of(version))})
         write_batch(scored, out_dir, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = write_each_once(records, checkpoint, handle)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     return writer.start()
 
