@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rill.functions.text import hashed_term_counts, tokenize
+
 # Settings of the streaming applications and of the notebook-style batch pipeline.
 APP_SETTINGS = {"max_iter": 15, "reg_param": 0.01}
 NOTEBOOK_SETTINGS = {"max_iter": 10, "reg_param": 0.001}
@@ -97,3 +99,20 @@ def logistic_coefficients(model: PipelineModel) -> list[tuple[int, float]]:
     lr = model.stages[-1]
     coef = lr.coefficients.toArray().tolist()
     return [(i, float(c)) for i, c in enumerate(coef)] + [(-1, float(lr.intercept))]
+
+
+def token_weights(docs: DataFrame, weights: list[tuple[int, float]], num_features: int = NUM_FEATURES,
+                  text_col: str = "text") -> DataFrame:
+    """(token, bucket, n_rows, bucket_tokens, coefficient) of every distinct token of ``docs``.
+
+    Hashed term counts can't be read back, so the tokens are hashed again, each once. ``n_rows`` counts the rows
+    that hold the token and ``bucket_tokens`` the distinct tokens that share its weight. ``weights`` has a
+    (bucket, coefficient) per bucket.
+    """
+    tokens = tokenize(docs.select(text_col), text_col).select(F.explode(F.array_distinct("tokens")).alias("token"))
+    rows = tokens.groupBy("token").agg(F.count("*").alias("n_rows")).withColumn("_one", F.array("token"))
+    placed = hashed_term_counts(rows, "_one", "_place", num_features).select(
+        "token", "n_rows", F.get("_place", F.lit(0))["bucket"].cast("int").alias("bucket"))
+    buckets = placed.groupBy("bucket").agg(F.count("*").alias("bucket_tokens"))
+    known = docs.sparkSession.createDataFrame(weights, "bucket int, coefficient double")
+    return placed.join(buckets.join(known, "bucket"), "bucket").select("token", "bucket", "n_rows", "bucket_tokens", "coefficient")

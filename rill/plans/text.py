@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from rill.functions.text import hashed_term_counts, legacy_term_counts, tokenize as tokenize_df
 from rill.operators import classify
-from rill.operators.messages import usable_labeled_docs
+from rill.operators.messages import training_snapshot, usable_labeled_docs
+from rill.operators.validation import held_out_scores, ranking_quality
 from rill.session import new_work_dir
 from rill.sources.files import spread, table
 
@@ -66,6 +67,56 @@ def logistic_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(classify.logistic_coefficients(model), "bucket int, coefficient double")
 
 
+def token_influence(spark: SparkSession, sf_dir: str, num_features: int = classify.NUM_FEATURES) -> DataFrame:
+    """Every token of the training texts with the weight of its bucket and the number of tokens in it."""
+    docs = training_docs(spark, sf_dir)
+    weights = classify.logistic_coefficients(classify.fit(docs, classify.text_pipeline(num_features=num_features, **classify.APP_SETTINGS)))
+    return classify.token_weights(docs, weights, num_features)
+
+
+def cross_validate_settings(spark: SparkSession, sf_dir: str, folds: int = 3,
+                            settings: tuple[tuple[float, int], ...] = ((0.01, 15), (0.001, 10))) -> DataFrame:
+    """Settings (L2, iterations) of the text pipeline with their held-out ranking quality.
+
+    ``auc`` is the mean over the folds that hold both classes. The best setting, the first one on ties, is fitted
+    again on all rows and saved.
+    """
+    model_path = f"{new_work_dir(spark, 'best-setting')}/model"
+    return compare_settings(training_docs(spark, sf_dir), folds, settings, model_path)
+
+
+def compare_settings(docs: DataFrame, folds: int, settings: tuple[tuple[float, int], ...], model_path: str) -> DataFrame:
+    """``cross_validate_settings`` for rows (label, text); the refitted model goes to ``model_path``.
+
+    ``auc`` is null, and no setting best or saved, if no fold holds both classes.
+    """
+    spark = docs.sparkSession
+    qualities = []
+    for l2, iterations in settings:
+        scored = held_out_scores(docs, classify.text_pipeline(max_iter=iterations, reg_param=l2), folds)
+        qualities.append(ranking_quality(scored, ["fold"]).agg(F.avg("auc")).first()[0])
+    known = [q for q in qualities if q is not None]
+    best = qualities.index(max(known)) if known else None
+    if best is not None:
+        l2, iterations = settings[best]
+        classify.save_model(classify.fit(docs, classify.text_pipeline(max_iter=iterations, reg_param=l2)), model_path)
+    rows = [(i + 1, float(l2), int(n), q, i == best) for i, ((l2, n), q) in enumerate(zip(settings, qualities))]
+    return spark.createDataFrame(rows, "setting int, l2 double, max_iterations int, auc double, best boolean")
+
+
+def suspect_labels(spark: SparkSession, sf_dir: str, folds: int = 5) -> DataFrame:
+    """Training rows whose label a model fitted on the other folds contradicts.
+
+    The remaining rows are written as a cleaned training table beside the other working data.
+    """
+    scored = held_out_scores(training_docs(spark, sf_dir), classify.text_pipeline(**classify.APP_SETTINGS), folds)
+    root = new_work_dir(spark, "checked-labels")
+    suspect = F.coalesce((F.col("probability") > 0.5).cast("int") != F.col("label"), F.lit(False))
+    checked = scored.select("id", "label", F.col("text").alias("words"), "probability", suspect.alias("suspect"))
+    checked.write.partitionBy("suspect").parquet(root)
+    return spark.read.schema(checked.schema).parquet(root).filter("suspect").drop("suspect")
+
+
 def text_model_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit the whole pipeline and score its own training rows."""
     train = training_docs(spark, sf_dir)
@@ -126,6 +177,15 @@ def model_save_load(spark: SparkSession, sf_dir: str) -> DataFrame:
                                            "prediction_before", "prediction_after")
 
 
+def refit_saved_pipeline(spark: SparkSession, sf_dir: str, topic: str = "topic-1") -> DataFrame:
+    """Save the unfitted notebook pipeline, load it from its folder, fit it on a labelled topic and score ``test_docs``."""
+    path = f"{new_work_dir(spark, 'saved-pipeline')}/pipeline"
+    classify.save_pipeline(classify.text_pipeline(**classify.NOTEBOOK_SETTINGS), path)
+    training = training_snapshot(table(spark, sf_dir, "messages"), topic).filter(F.col("label").isin(0, 1))
+    model = classify.fit(training.select("label", "text"), classify.load_pipeline(path))
+    return classify.class_one(classify.score(model, scoring_docs(spark, sf_dir)), ["id", "text"])
+
+
 def random_forest_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score ``test_docs`` with a text pipeline ending in a random forest."""
     model = classify.fit(training_docs(spark, sf_dir), classify.forest_pipeline())

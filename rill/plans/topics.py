@@ -21,7 +21,7 @@ from rill.session import new_work_dir
 from rill.sources.kafka import KAFKA_COLUMNS, KAFKA_SCHEMA, stream_record_dump
 from rill.streaming.ledger import OffsetLedger, write_each_once
 from rill.streaming.runner import batch_path, read_batches, run_available, write_batch
-from rill.streaming.serving import (SCORED_SCHEMA, ModelStore, retrain, retrain_and_serve, score_records, serve_latest,
+from rill.streaming.serving import (SCORED_SCHEMA, ModelStore, retrain, retrain_and_serve, retrain_if_better, score_records, serve_latest,
                                     served)
 from rill.streaming.trends import AccountTable, PredictionTrend
 
@@ -87,17 +87,16 @@ def fixed_model_stream_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_topic_stream(spark, sf_dir, "hello")
 
 
-def _snapshot(spark: SparkSession, sf_dir: str):
-    def snap(topic: str) -> DataFrame:
-        return snapshot_of(messages(spark, sf_dir), topic).filter(F.col("label").isin(0, 1)).select("label", "text")
-    return snap
+def training_rows_of(spark: SparkSession, sf_dir: str, topic: str) -> DataFrame:
+    """(offset, label, text) of the records of a labelled topic with label 0 or 1."""
+    return snapshot_of(messages(spark, sf_dir), topic).filter(F.col("label").isin(0, 1)).select("offset", "label", "text")
 
 
 def retrain_publish_version(spark: SparkSession, sf_dir: str, topic: str = "topic-0") -> DataFrame:
     """Fit on a full snapshot of one labelled topic and publish it as the next version."""
     store = ModelStore(spark, new_work_dir(spark, "model-store"))
     pipeline = classify.text_pipeline(**classify.APP_SETTINGS)
-    version, n_rows = retrain(store, pipeline, _snapshot(spark, sf_dir)(topic), topic)
+    version, n_rows = retrain(store, pipeline, training_rows_of(spark, sf_dir, topic), topic)
     return spark.createDataFrame([(version, topic, n_rows)],
                                  "model_version int, source_topic string, n_rows bigint")
 
@@ -105,11 +104,10 @@ def retrain_publish_version(spark: SparkSession, sf_dir: str, topic: str = "topi
 def rotation(spark: SparkSession, sf_dir: str, rounds: int) -> tuple[ModelStore, list]:
     store = ModelStore(spark, new_work_dir(spark, "model-store"))
     pipeline = classify.text_pipeline(**classify.APP_SETTINGS)
-    snap = _snapshot(spark, sf_dir)
     history = []
     for r in range(rounds):
         topic = TOPICS[r % 2]
-        version, n_rows = retrain(store, pipeline, snap(topic), topic)
+        version, n_rows = retrain(store, pipeline, training_rows_of(spark, sf_dir, topic), topic)
         history.append((r, version, topic, n_rows))
     return store, history
 
@@ -120,6 +118,22 @@ def retrain_rotation(spark: SparkSession, sf_dir: str, rounds: int = 4) -> DataF
     return spark.createDataFrame(history, "round int, model_version int, source_topic string, n_rows bigint")
 
 
+def retrain_publish_if_better(spark: SparkSession, sf_dir: str, rounds: int = 4) -> DataFrame:
+    """Rounds alternating between the labelled topics that publish a model only if it beats the one in service.
+
+    Records whose offset is a multiple of five are held out to compare the two.
+    """
+    store = ModelStore(spark, new_work_dir(spark, "model-store"))
+    history = []
+    for r in range(rounds):
+        topic = TOPICS[r % 2]
+        outcome = retrain_if_better(store, classify.text_pipeline(**classify.APP_SETTINGS), training_rows_of(spark, sf_dir, topic),
+                                    F.col("offset") % 5 == 0, topic)
+        history.append((r, topic, *outcome))
+    return spark.createDataFrame(history, "round int, source_topic string, n_train bigint, n_holdout bigint, candidate_correct bigint, "
+                                          "current_correct bigint, published boolean, model_version int")
+
+
 def drift_round_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """test_docs scored by every version of a two-round rotation, to show the concept flip."""
     store, history = rotation(spark, sf_dir, 2)
@@ -151,7 +165,7 @@ def retrain_swap_serving(spark: SparkSession, sf_dir: str, rounds: int = 2,
     """Refit alternately from topic-0 and topic-1 while serving topic 'input' continuously."""
     store = ModelStore(spark, new_work_dir(spark, "model-store"))
     out, ck = _work(spark, "retrain-swap")
-    retrain_and_serve(spark, record_stream(spark, sf_dir, "input"), _snapshot(spark, sf_dir), TOPICS,
+    retrain_and_serve(spark, record_stream(spark, sf_dir, "input"), lambda topic: training_rows_of(spark, sf_dir, topic), TOPICS,
                       store, classify.text_pipeline(**classify.APP_SETTINGS), out, ck, rounds,
                       serve_seconds=serve_seconds)
     return served(spark, out).drop("batch_id")

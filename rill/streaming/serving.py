@@ -19,8 +19,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -31,6 +33,8 @@ from rill.sources.kafka import stream_topic
 from rill.streaming.ledger import write_each_once
 from rill.streaming.runner import batch_path, read_batches, wait_seconds, write_batch, write_stream
 
+#: What Spark raises when a fit fails, for instance on a label that is no class or without rows.
+FIT_ERRORS = (PySparkException, Py4JJavaError)
 PUBLISHED_SCHEMA = "model_version int, source_topic string, n_rows bigint, path string"
 SCORED_SCHEMA = "topic string, partition int, offset bigint, words string, probability double, prediction double"
 SERVED_SCHEMA = ("topic string, partition int, offset bigint, words string, model_version int, "
@@ -92,6 +96,39 @@ def retrain(store: ModelStore, pipeline: Pipeline, training: DataFrame, source:
         training.unpersist()
 
 
+def correct_rows(model: PipelineModel, rows: DataFrame) -> int:
+    """How many labelled rows the model predicts right."""
+    return classify.score(model, rows).filter(F.col("prediction") == F.col("label")).count()
+
+
+def retrain_if_better(store: ModelStore, pipeline: Pipeline, rows: DataFrame, held_out: Column,
+                      source: str) -> tuple[int, int, int | None, int | None, bool, int | None]:
+    """Fit on the rows that are not ``held_out`` and publish the model if it is right on more of the others than
+    the version in service, or if there is none.
+
+    Returns the numbers of fitted and held-out rows, of held-out rows that the new model and the one in service
+    predict right, whether the new one was published, and the version now in service. A failed fit is logged,
+    has null right rows and publishes nothing.
+    """
+    rows = rows.withColumn("held_out", F.coalesce(held_out, F.lit(False))).persist()
+    try:
+        rest, held = rows.filter("not held_out"), rows.filter("held_out")
+        n_train, n_held = rest.count(), held.count()
+        newest = store.newest()
+        version = None if newest is None else newest[0]
+        current = None if version is None else correct_rows(store.load(version), held)
+        try:
+            model = pipeline.fit(rest)
+            right = correct_rows(model, held)
+        except FIT_ERRORS:
+            logging.getLogger(__name__).exception("no candidate from %s", source)
+            return n_train, n_held, None, current, False, version
+        better = current is None or right > current
+        return n_train, n_held, right, current, better, store.publish(model, source, n_train) if better else version
+    finally:
+        rows.unpersist()
+
+
 def _batch_version(spark: SparkSession, log_dir: str, batch_id: int, store: ModelStore) -> int:
     """The version recorded for ``batch_id``; records the newest published one if none is."""
     path = batch_path(log_dir, batch_id)
@@ -179,7 +216,7 @@ def retrain_and_serve(spark: SparkSession, records: DataFrame, snapshot: Callabl
             try:
                 version, n_rows = retrain(store, pipeline, snapshot(source), source)
                 history.append((version, source, n_rows))
-            except Exception:
+            except FIT_ERRORS:
                 logging.getLogger(__name__).exception("round %d on %s published no model", r, source)
             if query is None and history:
                 query = serve_latest(spark, records, store, out_dir, checkpoint, every=every)
