@@ -28,6 +28,14 @@ from rill.streaming.trends import AccountTable, PredictionTrend
 DUMP_GLOB = "messages.parquet"
 TOPICS = ["topic-0", "topic-1"]
 
+# Unbroken runs of offsets: within a run, the offset and its place among the distinct offsets rise together.
+TOPIC_OFFSET_LEDGER_SQL = """
+WITH records AS (SELECT topic, partition, "offset" AS at, count(*) AS received FROM messages GROUP BY ALL),
+     runs AS (SELECT *, at - row_number() OVER (PARTITION BY topic, partition ORDER BY at) AS run FROM records)
+SELECT topic, partition, min(at) AS first_offset, max(at) AS last_offset, CAST(sum(received - 1) AS BIGINT) AS n_copies
+FROM runs GROUP BY topic, partition, run
+"""
+
 
 def record_stream(spark: SparkSession, sf_dir: str, topic: str | None) -> DataFrame:
     return stream_record_dump(spark, sf_dir, topic, file_glob=DUMP_GLOB)
@@ -58,7 +66,7 @@ def score_topic_stream(spark: SparkSession, sf_dir: str, topic: str) -> DataFram
     out, ck = _work(spark, f"score-{topic}")
     run_available(write_each_once(record_stream(spark, sf_dir, topic), ck,
                                   lambda fresh, at: write_batch(score_records(model, fresh), out, at)))
-    return read_batches(spark, out, SCORED_SCHEMA)
+    return read_batches(spark, out, SCORED_SCHEMA).drop("batch_id")
 
 
 def prediction_trend(spark: SparkSession, sf_dir: str, topic: str = "input") -> DataFrame:

@@ -11,10 +11,13 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+LIMIT_REACHED = "the run has handled the number of micro-batches that it was given"
+
 BatchFn = Callable[[DataFrame, int], DataFrame | None]
 
 
@@ -37,7 +40,7 @@ def batch_writer(out_dir: str, fn: BatchFn) -> Callable[[DataFrame, int], None]:
 
 
 def read_batches(spark: SparkSession, out_dir: str, schema: str | StructType | None = None) -> DataFrame:
-    """The committed output of all micro-batches, with ``batch_id`` unless ``schema`` leaves it out."""
+    """The committed output of all micro-batches, with ``batch_id``."""
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
@@ -64,10 +67,30 @@ def write_stream(sdf: DataFrame, format: str = "console", checkpoint: str | None
     return writer
 
 
+def up_to(handle: Callable[[DataFrame, int], None], batches: int | None) -> Callable[[DataFrame, int], None]:
+    """``handle``, but for an end of the run before micro-batch ``batches``, if given.
+
+    That micro-batch is planned and not handled, so the next run on the same checkpoint begins with it.
+    """
+    def limited(df: DataFrame, batch_id: int) -> None:
+        if batches is not None and batch_id >= batches:
+            raise RuntimeError(LIMIT_REACHED)
+        handle(df, batch_id)
+    return limited
+
+
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
-    """Process everything available now, in as many micro-batches as the source allows, then stop."""
+    """Process everything available now, in as many micro-batches as the source allows, then stop.
+
+    A limit set with ``up_to`` ends the run earlier.
+    """
     query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as error:
+        if LIMIT_REACHED not in str(error):
+            raise
+        return query
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
     return query

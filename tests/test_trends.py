@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +69,10 @@ def test_jobs_agree_with_the_scored_stream(spark, data_dir):
                              messages.messages(spark, folder).count() - messages.dedupe_messages(spark, folder).count())
     assert topics.account_latest_prediction(spark, folder).count() == messages.messages(spark, folder).filter(
         "topic = 'input' and value is not null").agg(F.count_distinct("key")).first()[0]
+
+
+def test_ledger_equals_its_sql(spark, data_dir):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW messages AS SELECT * FROM read_parquet('{data_dir}/odd/messages.parquet')")
+    got = topics.topic_offset_ledger(spark, f"{data_dir}/odd").collect()
+    assert sorted(map(tuple, got)) == sorted(con.execute(topics.TOPIC_OFFSET_LEDGER_SQL).fetchall())
