@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rill.operators import points as ops
-from rill.operators.kmeans import KMeansModel, assign, model_from_df, update_from_batch
+from rill.operators.cluster_count import compare_cluster_counts
+from rill.operators.kmeans import STATE_SCHEMA, KMeansModel, assign, model_from_df, update_from_batch
 from rill.operators.regression import (fit_gaussian_glm, fit_least_squares, sgd_least_squares_step,
                                        squared_loss_stats)
 from rill.session import new_work_dir
@@ -125,6 +126,23 @@ def kmeans_decay_points(spark: SparkSession, sf_dir: str, decay: float = 0.99) -
     return fold_kmeans_over_files(spark, sf_dir, decay, "points").to_df(spark)
 
 
+def choose_cluster_count(spark: SparkSession, sf_dir: str, counts: tuple[int, ...] = tuple(range(2, 9)),
+                         weight: float = 0.5) -> DataFrame:
+    """Cost and silhouette of the training points in 2 to 8 clusters. The centres of the best count, the smallest one
+    on ties, are saved as a start model for online k-means."""
+    points = training_vectors(spark, sf_dir).select("features").persist()
+    try:
+        found = compare_cluster_counts(points, list(counts))
+    finally:
+        points.unpersist()
+    best = max(range(len(found)), key=lambda i: (found[i][1], -i), default=None)
+    if best is not None:
+        start = [(k, mean, weight) for k, mean in enumerate(found[best][0].means)]
+        spark.createDataFrame(start, STATE_SCHEMA).coalesce(1).write.parquet(f"{new_work_dir(spark, 'start-model')}/centers")
+    rows = [(len(c.means), c.cost, value, i == best) for i, (c, value) in enumerate(found)]
+    return spark.createDataFrame(rows, "clusters int, cost double, silhouette double, best boolean")
+
+
 def minmax_scale_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Valid training points with each coordinate scaled to [0, 1]."""
     return ops.minmax_scale(training_vectors(spark, sf_dir), dim=DIM).select("file", "line", "scaled")

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from rill.functions.text import hashed_term_counts, tokenize
 from rill.operators import classify
-from rill.operators.messages import training_rows, training_snapshot as snapshot_of
+from rill.operators.drift import drift_by_day
+from rill.operators.messages import decode_payload, training_rows, training_snapshot as snapshot_of
 from rill.operators.regression import sgd_logistic_batch
 from rill.plans.messages import messages
-from rill.plans.text import fit_app_model, scoring_docs
+from rill.plans.text import fit_app_model, scoring_docs, training_docs
 from rill.session import new_work_dir
-from rill.sources.kafka import KAFKA_COLUMNS, KAFKA_SCHEMA, stream_record_dump
+from rill.sources.kafka import KAFKA_COLUMNS, KAFKA_SCHEMA, distinct_records, stream_record_dump
 from rill.streaming.ledger import OffsetLedger, write_each_once
 from rill.streaming.runner import batch_path, read_batches, run_available, write_batch
 from rill.streaming.serving import (SCORED_SCHEMA, ModelStore, retrain, retrain_and_serve, retrain_if_better, score_records, serve_latest,
@@ -30,9 +31,9 @@ TOPICS = ["topic-0", "topic-1"]
 
 # Unbroken runs of offsets: within a run, the offset and its place among the distinct offsets rise together.
 TOPIC_OFFSET_LEDGER_SQL = """
-WITH records AS (SELECT topic, partition, "offset" AS at, count(*) AS received FROM messages GROUP BY ALL),
-     runs AS (SELECT *, at - row_number() OVER (PARTITION BY topic, partition ORDER BY at) AS run FROM records)
-SELECT topic, partition, min(at) AS first_offset, max(at) AS last_offset, CAST(sum(received - 1) AS BIGINT) AS n_copies
+WITH records AS (SELECT topic, partition, "offset" AS place, count(*) AS received FROM messages GROUP BY ALL),
+     runs AS (SELECT *, place - row_number() OVER (PARTITION BY topic, partition ORDER BY place) AS run FROM records)
+SELECT topic, partition, min(place) AS first_offset, max(place) AS last_offset, CAST(sum(received - 1) AS BIGINT) AS n_copies
 FROM runs GROUP BY topic, partition, run
 """
 
@@ -77,6 +78,15 @@ def prediction_trend(spark: SparkSession, sf_dir: str, topic: str = "input") ->
     return trend.hours()
 
 
+def input_drift(spark: SparkSession, sf_dir: str, topic: str = "input") -> DataFrame:
+    """How far the served texts of each UTC day have moved away from the training texts."""
+    records = distinct_records(messages(spark, sf_dir).filter((F.col("topic") == topic) & F.col("value").isNotNull()))
+    # Whole days since 1970 don't depend on the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    served = decode_payload(records, "text", keep=("timestamp",)).select(day.alias("day"), "text")
+    return drift_by_day(training_docs(spark, sf_dir).select("text"), served)
+
+
 def account_latest_prediction(spark: SparkSession, sf_dir: str, topic: str = "input") -> DataFrame:
     """The newest text of every account and its predicted class."""
     root = new_work_dir(spark, "account-latest")
