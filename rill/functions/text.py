@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, Tokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +30,6 @@ def tokenize(df: DataFrame, col: str, out: str = "tokens") -> DataFrame:
     return tokens.withColumn(out, F.when(F.col(col).isNotNull(), F.col(out)))
 
 
-def _bucket_entries(dense: Column) -> Column:
-    """Non-zero entries of a dense count array as (bucket, count) structs, in bucket order."""
-    entries = F.transform(dense, lambda v, i: F.struct(i.alias("bucket"), v.alias("count")))
-    return F.filter(entries, lambda e: e["count"] > 0)
-
-
 def hashed_term_counts(df: DataFrame, tokens: str, out: str = "counts",
                        num_features: int = 1000) -> DataFrame:
     """Token counts in ``num_features`` buckets by Spark ML's ``HashingTF`` hash.
@@ -46,8 +39,10 @@ def hashed_term_counts(df: DataFrame, tokens: str, out: str = "counts",
     Each row is handled on its own, so the job has no shuffle.
     """
     tf = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=num_features)
-    scored = tf.transform(df)
-    return scored.withColumn(out, _bucket_entries(vector_to_array(F.col("_tf")))).drop("_tf")
+    # The vector is sparse, with ascending buckets; its own entries are read, never all ``num_features`` slots.
+    entries = F.arrays_zip(F.col("_sparse.indices").alias("bucket"), F.col("_sparse.values").alias("count"))
+    counted = tf.transform(df).withColumn("_sparse", F.unwrap_udt("_tf")).withColumn(out, entries.cast(BUCKET_COUNT_TYPE))
+    return counted.drop("_tf", "_sparse")
 
 
 def legacy_buckets(tokens: Column, num_features: int = 1000) -> Column:

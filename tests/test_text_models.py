@@ -70,7 +70,7 @@ def test_serving_records_versions_and_restarts(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.01"
     store = ModelStore(spark, f"{scratch}/store")
     pipeline = classify.text_pipeline(**classify.APP_SETTINGS)
-    snap = topics._snapshot(spark, folder)
+    snap = lambda topic: topics.training_rows_of(spark, folder, topic)
     v1, n1 = retrain(store, pipeline, snap("topic-0"), "topic-0")
     assert (v1, store.newest()) == (1, (1, "topic-0")) and n1 > 1000
     # Made-up records for the test; the copy of offset 1 is a redelivery.
