@@ -20,8 +20,8 @@ from rill.llm.tables import read_table, settled, text_or_empty
 from rill.session import new_work_dir
 
 END = "\r\n"
-#: Captures in one archive file, which a single task reads.
-CAPTURES_PER_FILE = 2000
+#: Most captures in one archive file, and most bytes for pages of average length. A single task reads a file.
+CAPTURES_PER_FILE, FILE_BYTES = 2000, 64 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEADERS = {"kind": "WARC-Type", "record_id": "WARC-Record-ID", "concurrent_to": "WARC-Concurrent-To",
            "refers_to": "WARC-Refers-To", "url": "WARC-Target-URI", "payload_digest": "WARC-Payload-Digest"}
@@ -36,38 +36,45 @@ def record(headers: list[tuple[str, Column]], block: Column) -> Column:
 
 
 def write_captures(pages: DataFrame, path: str, least: int = 100) -> None:
-    """Write ``pages`` (page_id, url, html) as archives under ``path``.
+    """Write ``pages`` (page_id, url, html) as archives under ``path``, one capture for every row.
 
-    Of pages with equal payloads of at least ``least`` bytes, those with the smallest ``page_id``
-    are responses and the others revisit it. A null html is an empty payload, a null url an empty
-    address. Only ids and digests are compared between pages; each payload moves once.
+    Of pages with equal payloads of at least ``least`` bytes, those with the smallest ``page_id`` are responses and
+    the others revisit the first of them. Rows that share a ``page_id`` are captures of their own; one without an id
+    is always a response. A null html is an empty payload, a null url an empty address. Only ids and digests are
+    compared between pages; each payload moves once.
+
+    Captures are named after the place of their row, so ``pages`` has to give its rows in the same order each time it
+    is read, as tables in files do. Checkpoint it first if it comes out of a shuffle.
     """
-    body = text_or_empty("html")
-    rows = pages.select("page_id", F.regexp_replace(text_or_empty("url"), r"[\x00-\x20]", "").alias("url"), body.alias("html"))
-    digests = settled(rows.select("page_id", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("bytes")))
-    originals = digests.filter(F.col("bytes") >= least).groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
-    revisits = (digests.join(originals.filter("n > 1"), "digest").filter(F.col("page_id") > F.col("original"))
-                .select("page_id", "original").distinct())
-    name = lambda kind, page: F.concat(F.lit(f"<urn:{kind}:"), page.cast("string"), F.lit(">"))
+    rows = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", text_or_empty("html").alias("html"),
+                        F.regexp_replace(text_or_empty("url"), r"[\x00-\x20]", "").alias("url"))
+    digests = settled(rows.select("row", "page_id", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("bytes")))
+    average = digests.agg(F.avg("bytes")).first()[0] or 0
+    per_file = int(max(1, min(CAPTURES_PER_FILE, FILE_BYTES / max(average, 1))))
+    originals = (digests.filter((F.col("bytes") >= least) & F.col("page_id").isNotNull()).groupBy("digest")
+                 .agg(F.min(F.struct("page_id", "row")).alias("original"), F.count("*").alias("n")))
+    revisits = (digests.join(originals.filter("n > 1"), "digest").filter(F.col("page_id") > F.col("original.page_id"))
+                .select("row", "original"))
+    name = lambda kind, row, page: F.concat(F.lit(f"<urn:{kind}:"), row.cast("string"), F.lit(":"), page.cast("string"), F.lit(">"))
     page = F.coalesce(F.col("page_id").cast("string"), F.lit("none"))
     again = F.col("original").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK" + END + "Content-Type: text/html; charset=utf-8" + END + "Content-Length: "),
                     F.octet_length("html").cast("string"), F.lit(END + END))
     shared = [("WARC-Date", F.lit("2026-01-01T00:00:00Z")), ("WARC-Target-URI", F.col("url"))]
     host = F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1)
-    response = record([("WARC-Type", F.when(again, "revisit").otherwise("response")), ("WARC-Record-ID", name("response", page)), *shared,
+    response = record([("WARC-Type", F.when(again, "revisit").otherwise("response")), ("WARC-Record-ID", name("response", F.col("row"), page)), *shared,
                        ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.sha2("html", 256))),
-                       ("WARC-Refers-To", name("response", F.col("original"))), ("WARC-Profile", F.when(again, PROFILE)),
+                       ("WARC-Refers-To", name("response", F.col("original.row"), F.col("original.page_id"))), ("WARC-Profile", F.when(again, PROFILE)),
                        ("Content-Type", F.lit("application/http;msgtype=response"))],
                       F.when(again, http).otherwise(F.concat(http, F.col("html"))))
-    request = record([("WARC-Type", F.lit("request")), ("WARC-Record-ID", name("request", page)), *shared,
-                      ("WARC-Concurrent-To", name("response", page)), ("Content-Type", F.lit("application/http;msgtype=request"))],
+    request = record([("WARC-Type", F.lit("request")), ("WARC-Record-ID", name("request", F.col("row"), page)), *shared,
+                      ("WARC-Concurrent-To", name("response", F.col("row"), page)), ("Content-Type", F.lit("application/http;msgtype=request"))],
                      F.concat(F.lit("GET "), F.col("url"), F.lit(f" HTTP/1.1{END}Host: "), host, F.lit(END + END)))
-    metadata = record([("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", name("metadata", page)), *shared,
-                       ("WARC-Concurrent-To", name("response", page)), ("Content-Type", F.lit("application/warc-fields"))],
+    metadata = record([("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", name("metadata", F.col("row"), page)), *shared,
+                       ("WARC-Concurrent-To", name("response", F.col("row"), page)), ("Content-Type", F.lit("application/warc-fields"))],
                       F.concat(F.lit("page: "), page, F.lit(END)))
-    (rows.join(revisits, "page_id", "left").select(F.concat_ws(END + END, request, response, metadata).alias("value"))
-     .write.option("lineSep", END + END).option("compression", "gzip").option("maxRecordsPerFile", CAPTURES_PER_FILE).text(path))
+    (rows.join(revisits, "row", "left").select(F.concat_ws(END + END, request, response, metadata).alias("value"))
+     .write.option("lineSep", END + END).option("compression", "gzip").option("maxRecordsPerFile", per_file).text(path))
 
 
 def parse_records(data: bytes) -> Iterator[tuple]:
@@ -122,13 +129,16 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def page_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all pages as archives, read them back and report every capture."""
+    """Write all pages as archives, read them back and report every capture with its request and metadata.
+
+    The metadata record says which page a capture is of.
+    """
     path = new_work_dir(spark, "archives")
     write_captures(read_table(spark, folder, "pages").select("page_id", "url", "html"), path)
-    number = lambda name: F.regexp_extract(name, r"(-?\d+)>$", 1).try_cast("long")
     revisit = F.col("kind") == "revisit"
     return assemble_captures(read_records(spark, path)).select(
-        number("capture_id").alias("page_id"),
+        F.regexp_extract(F.col("metadata.payload").cast("string"), r"^page: (-?\d+)", 1).try_cast("long").alias("page_id"),
         F.when(revisit, F.regexp_extract("http_headers", r"Content-Length: (\d+)", 1)).otherwise(F.col("stored_bytes").cast("string")).cast("long").alias("payload_bytes"),
         F.when(revisit, F.substring_index("payload_digest", ":", -1)).otherwise(F.col("stored_digest")).alias("payload_digest"),
-        F.col("kind").alias("record_type"), F.when(revisit, number("refers_to")).alias("refers_to"))
+        F.col("kind").alias("record_type"), F.when(revisit, F.regexp_extract("refers_to", r":(-?\d+)>$", 1).try_cast("long")).alias("refers_to"),
+        "request", "metadata")
