@@ -13,9 +13,22 @@ WS = r"[ \t\n\r\f\x0B]"
 BUCKET_COUNT_TYPE = "array<struct<bucket:int,count:double>>"
 
 
+# The sequences of two to four bytes that are valid UTF-8, with each byte as the character of its number.
+UTF8_SEQUENCE = (r"[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
+                 r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}")
+
+
 def decode_utf8(value: Column) -> Column:
-    """Bytes to text; valid UTF-8 is kept byte for byte, each invalid byte becomes U+FFFD."""
-    return F.make_valid_utf8(value.cast("string"))
+    """Bytes to text; valid UTF-8 is kept byte for byte, each other byte becomes U+FFFD.
+
+    Spark's own repair gives a cut-off sequence one mark for all its bytes. Texts with invalid bytes are therefore
+    read as one character per byte. A sign that no byte stands for goes behind each valid sequence and in place of
+    each other byte; then those behind a sequence are taken away, and the rest become marks.
+    """
+    text = value.cast("string")
+    signed = F.regexp_replace(F.decode(value, "ISO-8859-1"), f"({UTF8_SEQUENCE})|[\x80-\xFF]", "$1\u0100")
+    marked = F.regexp_replace(F.regexp_replace(signed, "([\x80-\xFF])\u0100", "$1"), "\u0100", "\xEF\xBF\xBD")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(marked, "ISO-8859-1").cast("string"))
 
 
 def tokenize(df: DataFrame, col: str, out: str = "tokens") -> DataFrame:

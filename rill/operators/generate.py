@@ -71,26 +71,21 @@ def point_lines(points: DataFrame) -> DataFrame:
 
 
 def write_batches(lines: DataFrame, root: str, cols: tuple[str, ...] = ("role", "batch"),
-                  files_per_batch: int = 1) -> None:
+                  single_files: bool = False) -> None:
     """Write ``value`` lines as text under one folder per (role, batch).
 
-    With ``files_per_batch`` = 1 each folder holds one file, written by one task. A larger value
-    spreads each folder over that many files and tasks by a hash of the line, so one very large
-    batch does not become one task. Dynamic partition overwrite replaces exactly the folders
-    present in ``lines`` and leaves the other batches in place, so writing a batch again
-    replaces only that batch.
+    A batch is gathered into few files, and a large one is split over several tasks by its size. With
+    ``single_files`` each folder holds exactly one file, written by one task. Dynamic partition
+    overwrite replaces exactly the folders present in ``lines`` and leaves the other batches in
+    place, so writing a batch again replaces only that batch.
     """
     spark = lines.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        spread = lines.select(*cols, "value")
-        if files_per_batch > 1:
-            salt = F.pmod(F.xxhash64("value"), F.lit(files_per_batch))
-            spread = spread.repartition(*cols, salt)
-        else:
-            spread = spread.repartition(*cols)
-        spread.write.mode("overwrite").partitionBy(*cols).text(root)
+        rows = lines.select(*cols, "value")
+        rows = rows.repartition(*cols) if single_files else rows.hint("rebalance", *cols)
+        rows.write.mode("overwrite").partitionBy(*cols).text(root)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -40,7 +40,7 @@ def generate_point_files(spark: SparkSession, sf_dir: str, n_batches: int = 101,
     """Generate batches, write one training and one test text file per batch, read them back."""
     points = gen.point_lines(gen.generate_batches(spark, cluster_specs(spark, sf_dir), n_batches, seed))
     root = new_work_dir(spark, "point-files")
-    gen.write_batches(points.withColumn("batch", F.format_string("batch-%08d", "batch")), root)
+    gen.write_batches(points.withColumn("batch", F.format_string("batch-%08d", "batch")), root, single_files=True)
     back = gen.read_batches_text(spark, root)
     labels = points.select("role", F.format_string("batch-%08d", "batch").alias("batch"), "label", "value")
     # Each line is unique within its batch and role, so the label joins back exactly.

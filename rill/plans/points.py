@@ -102,9 +102,8 @@ def fold_kmeans_over_files(spark: SparkSession, sf_dir: str, decay: float, time_
     schedule = spark.createDataFrame(list(enumerate(order)), "batch int, file string")
     path = new_work_dir(spark, "kmeans-fold")
     valid = ops.valid_vectors(raw, DIM, keep=("file",))
-    # The schedule has one row per file, so it is a bounded broadcast side.
     # Rebalancing gathers a batch's points into few files and splits batches that are large.
-    batches = valid.join(F.broadcast(schedule), "file").select("batch", "features").hint("rebalance", "batch")
+    batches = valid.join(schedule, "file").select("batch", "features").hint("rebalance", "batch")
     batches.write.partitionBy("batch").parquet(path)
     present = {r.batch for r in spark.read.parquet(path).select("batch").distinct().collect()}
     model = start_model(spark, sf_dir)

@@ -1,6 +1,6 @@
 """Named streaming and retraining jobs over the Kafka record dump ``messages``.
 
-The dump folder is read as a file stream restricted to ``messages.parquet``, which stands in for
+The dump is read as a file stream, which stands in for
 a live topic: a live deployment reads ``rill.sources.kafka.stream_topic`` instead, and
 ``rill.streaming.serving.serve_topic`` goes from servers and topic to a running sink. Each job
 writes under a fresh folder of the shared working root, with its checkpoint beside its output.
@@ -26,7 +26,8 @@ from rill.streaming.serving import (SCORED_SCHEMA, ModelStore, retrain, retrain_
                                     served)
 from rill.streaming.trends import AccountTable, PredictionTrend
 
-DUMP_GLOB = "messages.parquet"
+#: The record dump, a single file or a folder of them. File streams read files only through a pattern.
+DUMP = "messages.parque[t]"
 TOPICS = ["topic-0", "topic-1"]
 
 # Unbroken runs of offsets: within a run, the offset and its place among the distinct offsets rise together.
@@ -39,7 +40,7 @@ FROM runs GROUP BY topic, partition, run
 
 
 def record_stream(spark: SparkSession, sf_dir: str, topic: str | None) -> DataFrame:
-    return stream_record_dump(spark, sf_dir, topic, file_glob=DUMP_GLOB)
+    return stream_record_dump(spark, f"{sf_dir.rstrip('/')}/{DUMP}", topic)
 
 
 def _work(spark: SparkSession, name: str) -> tuple[str, str]:

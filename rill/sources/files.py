@@ -77,7 +77,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
     Works on a bounded DataFrame, including a micro-batch inside ``foreachBatch``. The row ids
     are recomputed identically by both uses of ``tagged``, because a file scan splits and
     orders its input the same way each time. The block table has one row per file split (128 MB
-    by default), so it is broadcast and the text stays where it is.
+    by default), so Spark broadcasts it as
+    long as its size allows, and the text stays where it is.
     """
     tagged = lines.withColumn("_row", F.monotonically_increasing_id())
     blocks = tagged.groupBy("file", "_block").agg(F.min("_row").alias("_first"),
@@ -85,6 +86,6 @@ def number_lines(lines: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     blocks = blocks.withColumn("_before", F.sum("_n").over(earlier) - F.col("_n"))
-    numbered = tagged.join(F.broadcast(blocks), ["file", "_block"]).withColumn(
+    numbered = tagged.join(blocks, ["file", "_block"]).withColumn(
         "line", (F.col("_row") - F.col("_first") + F.col("_before") + 1).cast("int"))
     return numbered.drop("_row", "_first", "_n", "_before", "_block")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from rill.functions.text import decode_utf8
 from rill.operators import messages as ops
 from rill.plans import messages as plans
 from rill.sources.kafka import distinct_records
@@ -23,6 +25,27 @@ def test_decode_matches_python(spark, data_dir):
     assert sorted(tuple(r) for r in got) == want
 
 
+def test_each_invalid_byte_gets_a_mark(spark):
+    def plain(data):
+        out = ""
+        while data:
+            size = next((n for n in (1, 2, 3, 4) if valid(data[:n])), None)
+            out, data = (out + data[:size].decode(), data[size:]) if size else (out + "\ufffd", data[1:])
+        return out
+
+    def valid(part):
+        try:
+            return len(part.decode()) == 1
+        except UnicodeDecodeError:
+            return False
+    rng = random.Random(2)
+    cases = [b"\xe2\x82", b"\xe2\x82\xe2\x82\xac\x80", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xc0\xaf", "a é€😀\ufffdĀ".encode(), b"", b"\xff\xfe$1\\1",
+             "é".encode() * 20000 + b"\xff"]
+    cases += [bytes(rng.choice([0x41, 0x80, 0x82, 0xA0, 0xAC, 0xC3, 0xE2, 0xED, 0xF0, 0x9F, 0xFF]) for _ in range(12)) for _ in range(500)]
+    rows = spark.createDataFrame(list(enumerate(cases)) + [(-1, None)], "id int, value binary").select("id", decode_utf8(F.col("value")).alias("text")).collect()
+    assert {r.id: r.text for r in rows} == {i: plain(c) for i, c in enumerate(cases)} | {-1: None}
+
+
 def test_dedupe_is_idempotent_and_exact(spark, data_dir):
     folder = f"{data_dir}/odd"
     once = plans.dedupe_messages(spark, folder)
