@@ -4,15 +4,18 @@ Known forms are found by pattern. Other tokens of twenty characters or more are
 encoding that their characters imply (hexadecimal, base32, base36 or base64), and three tests
 compare them with a uniform random string in it: a chi-squared test of the characters, a test of
 the number of runs in the upper and lower half of the alphabet, and one of the correlation between
-neighbours. Words, paths and names fail these tests. As a long token gives them more power than a
-short one, tokens are judged among those of their length class, and in each the false discovery
-rate is held (Benjamini and Hochberg): of the tokens set aside as text, at most that part is random.
-Tokens that are not set aside are secrets.
+neighbours. A token that fails them is not random.
+
+Short words and names joined together can pass, as they are too short for these tests to tell. So
+each token that passes is also held against written text, by how many of its neighbouring
+characters are pairs that text has. As a long token tells more than a short one, tokens are judged
+among those of their length class, and in each the false discovery rate is held (Benjamini and
+Hochberg): of the tokens reported as secrets, at most that part is expected to be text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.llm.tables import read_table, settled, text_or_empty
@@ -36,6 +39,19 @@ ENCODINGS = (
     (r"^[A-Za-z0-9_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 )
 
+#: Pairs of letters that are common in written English, German, French and Spanish.
+COMMON_PAIRS = """
+    th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea
+    ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie
+    wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl ig tu ev ld ry mp fe bl ab
+    gh ty op wo sa ay ex ke fr oo av ag if ap gr od bo sp rd do uc bu ei ov by rm ep tt oc fa ef cu rn sc gi da cr cl du ga
+    qu ue""".split()
+#: The least part of neighbouring characters in names and joined words that are such pairs. In running
+#: text it is about 0.8.
+TEXT_PAIRS = 0.6
+#: The part of random strings that the tests of randomness may reject.
+REJECTED = 0.001
+
 
 def spans(text: Column, pattern: str, least: int = 1, group: int = 0) -> Column:
     """Places of the pattern's leftmost matches that do not overlap, as (start, end, found).
@@ -99,52 +115,68 @@ def randomness(token: Column) -> Column:
     return F.when(alphabet.isNotNull(), F.least(3 * worst, F.lit(1.0)))
 
 
-def text_thresholds(chances: DataFrame, rate: float) -> DataFrame:
-    """Per length class the largest chance at which a token is set aside as text.
+def text_evidence(token: Column) -> Column:
+    """The logarithm of a bound on how probable joined words hold as few common pairs as the token.
 
-    ``chances`` has ``length_class`` and ``chance``, rounded to four digits, so that the table of
-    ranks stays small whatever the number of tokens.
+    By Chernoff's bound on the binomial distribution. Two digits side by side say nothing. A pair with
+    a separator counts as common, a capital after a small letter does not. At least -100.
     """
-    from pyspark.sql import Window
+    chars = F.split(token, "")
+    part = lambda start: F.slice(chars, F.lit(start), F.length(token) - 1)
+    pairs = F.filter(F.zip_with(part(1), part(2), lambda a, b: F.concat(a, b)), lambda p: ~F.rlike(p, F.lit("^[0-9]{2}$")))
+    common = F.filter(pairs, lambda p: F.rlike(p, F.lit("[+/_-]"))
+                      | F.lower(p).isin(COMMON_PAIRS) & ~F.rlike(p, F.lit("^[a-z][A-Z]$")))
+    n, k = F.size(pairs), F.size(common)
+    few = F.when(k > 0, k * F.log(k / (n * TEXT_PAIRS))).otherwise(0.0)
+    rest = F.when(n > k, (n - k) * F.log((n - k) / (n * (1 - TEXT_PAIRS)))).otherwise(0.0)
+    return F.when(k < n * TEXT_PAIRS, F.greatest(-few - rest, F.lit(-100.0))).otherwise(0.0)
 
-    counts = chances.groupBy("length_class", F.round("chance", 4).alias("chance")).agg(F.count("*").alias("n"))
+
+def secret_thresholds(tokens: DataFrame, rate: float) -> DataFrame:
+    """Per length class the weakest evidence against text at which a token is a secret.
+
+    ``tokens`` has ``length_class`` and ``evidence`` in steps of a tenth, so the table of ranks stays
+    small whatever the number of tokens. Classes without a secret have no row.
+    """
+    counts = tokens.groupBy("length_class", "evidence").agg(F.count("*").alias("n"))
     by_class = Window.partitionBy("length_class")
-    rank = F.sum("n").over(by_class.orderBy("chance"))
-    return (counts.withColumn("limit", rate * rank / F.sum("n").over(by_class))
-            .filter(F.col("chance") <= F.col("limit"))
-            .groupBy("length_class").agg(F.max("chance").alias("text_below")))
+    rank = F.sum("n").over(by_class.orderBy("evidence"))
+    return (counts.withColumn("limit", F.log(rate * rank / F.sum("n").over(by_class)))
+            .filter("evidence <= limit").groupBy("length_class").agg(F.max("evidence").alias("secret_to")))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", rate: float = 0.05) -> DataFrame:
-    """Add ``secrets`` to ``docs``: an array of (start, end, kind) by start, then kind.
+    """``docs`` with ``secrets``, an array of (start, end, kind) by start, then kind, in place of the text.
 
     Kinds are ``assign`` (a name such as password, a sign and a value of six characters or more),
     ``access`` (access key ids), ``hex`` (24 or more hexadecimal digits) and ``random``. Spans of
     the first three may overlap one another; a ``random`` span overlaps none of them. A null text
-    counts as empty. ``rate`` is the false discovery rate of the randomness tests.
+    counts as empty. ``rate`` is the false discovery rate of ``random`` spans. A column named
+    ``secrets`` in ``docs`` is replaced.
     """
     body = text_or_empty(text)
-    others = [c for c in docs.columns if c not in (text, "secrets")]
-    known = docs.select(*others, text, spans(body, ASSIGN, 6, 2).alias("_assign"),
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "secrets")]
+    known = docs.select(F.struct(*others).alias("_row"), spans(body, ASSIGN, 6, 2).alias("_assign"),
                         spans(body, ACCESS, 20).alias("_access"), spans(body, HEX).alias("_hex"),
                         spans(body, TOKEN).alias("_tokens"))
     fixed = F.concat("_assign", "_access", "_hex")
     free = F.filter("_tokens", lambda t: ~F.exists("_fixed", lambda f: (f["start"] < t["end"]) & (t["start"] < f["end"])))
     judged = F.filter(F.transform(free, lambda t: F.struct(
         t["start"], t["end"], F.floor(F.log2(t["end"] - t["start"])).cast("int").alias("length_class"),
-        randomness(t["found"]).alias("chance"))), lambda t: t["chance"].isNotNull())
+        F.when(randomness(t["found"]) >= REJECTED, F.ceil(10 * text_evidence(t["found"])) / 10)
+        .when(randomness(t["found"]).isNotNull(), 0.0).alias("evidence"))), lambda t: t["evidence"].isNotNull())
     place = lambda xs, k: F.transform(xs, lambda s: F.struct(s["start"], F.lit(k).alias("rank"), s["end"]))
     found = settled(known.withColumn("_fixed", fixed).select(
-        *others, F.concat(*(place(f"_{kind}", k) for k, kind in enumerate(KINDS[:3]))).alias("_known"),
+        "_row", F.concat(*(place(f"_{kind}", k) for k, kind in enumerate(KINDS[:3]))).alias("_known"),
         judged.alias("_judged")))
-    limits = text_thresholds(found.select(F.explode("_judged").alias("t")).select("t.length_class", "t.chance"), rate)
+    limits = secret_thresholds(found.select(F.explode("_judged").alias("t")).select("t.length_class", "t.evidence"), rate)
     # One row with one entry for each length class, at most 31.
-    limits = limits.agg(F.map_from_entries(F.collect_list(F.struct("length_class", "text_below"))).alias("_limits"))
-    random = F.filter("_judged", lambda t: F.round(t["chance"], 4) > F.coalesce(F.element_at("_limits", t["length_class"]), F.lit(-1.0)))
+    limits = limits.agg(F.map_from_entries(F.collect_list(F.struct("length_class", "secret_to"))).alias("_limits"))
+    random = F.filter("_judged", lambda t: F.coalesce(t["evidence"] <= F.element_at("_limits", t["length_class"]), F.lit(False)))
     every = F.sort_array(F.concat("_known", place(random, 3)))
     names = F.array(*map(F.lit, KINDS))
-    return found.join(F.broadcast(limits), F.lit(True), "left").select(*others, F.transform(every, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["rank"]).alias("kind"))).alias("secrets"))
+    return found.join(F.broadcast(limits), F.lit(True), "left").select("_row", F.transform(every, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["rank"]).alias("kind"))).alias("secrets")).select("_row.*", "secrets")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
