@@ -6,13 +6,17 @@ that matches an item of ``m`` characters with at most ``k`` edits shares at leas
 item position. So shared q-grams are counted in overlapping bands of diagonals, bands below the
 bound are dropped without loss, and the others are verified by an alignment within the band.
 
+Items too short for that bound are found only where they stand word for word.
+
 Every document is read once where it lies; nothing is shuffled. The benchmark is held by each task
-in blocks of bounded size, one pass over the documents for each block.
+in blocks of bounded size, one pass over the documents for each block. The documents with their marks
+are written before the next block is read, so neither a task nor Spark's driver holds two of them.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.llm.tables import read_table
+from rill.llm.tables import read_table, settled
 
 Q = 10
 BLANK = 32
@@ -117,10 +121,55 @@ def align(item: np.ndarray, region: np.ndarray, lead: int, band: int) -> tuple[i
     return int(cost[best]), min(max(len(item) + best - lead, 0), len(region))
 
 
-def _search(texts: list[str], items: Items) -> list[list[tuple]]:
-    """For each text the best place of each item that it holds."""
+#: Items of fewer than 2 * Q letters: for each length the ids of the items by their letters.
+ShortItems = dict[int, dict[bytes, list[int]]]
+
+
+def index_short_items(rows: list[tuple[int, str]]) -> ShortItems:
+    """Index the (id, text) rows that ``index_items`` leaves out. Items without a letter or digit are in neither."""
+    index: ShortItems = {}
+    for key, text in rows:
+        letters = normalise(text or "")[0]
+        letters = letters[:-1] if len(letters) and letters[-1] == BLANK else letters
+        letters = letters[1:] if len(letters) and letters[0] == BLANK else letters
+        if 0 < len(letters) < 2 * Q:
+            index.setdefault(len(letters), {}).setdefault(letters.tobytes(), []).append(key)
+    return index
+
+
+def find_short(chars: np.ndarray, index: ShortItems) -> Iterator[tuple[int, int, int]]:
+    """(id, start, end) of each place in normalised characters where an item stands as whole words."""
+    edge = np.concatenate([[True], (chars == BLANK) | (chars == 0), [True]])
+    starts = np.flatnonzero(edge[:-1])
+    for length, items in index.items():
+        inside = starts[starts + length <= len(chars)]
+        inside = inside[edge[inside + length + 1]]
+        weights = np.array([pow(int(POWERS[0]), n, 1 << 64) for n in range(length)], dtype=np.uint64)
+        known = np.array([np.sum(np.frombuffer(letters, np.uint64) * weights) for letters in items], dtype=np.uint64)
+        hashes = np.zeros(len(inside), np.uint64)
+        for n, weight in enumerate(weights):
+            hashes += chars[inside + n] * weight
+        for start in inside[np.isin(hashes, known)].tolist():
+            for key in items.get(chars[start:start + length].tobytes(), ()):
+                yield key, start, start + length
+
+
+def _search(texts: list[str], items: Items | None, short: ShortItems) -> list[list[tuple]]:
+    """For each text the best place of each item that it holds, the first of equal ones."""
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
     chars, at = normalise("\0".join(texts) + "\0", ends)
+    out = _search_long(texts, chars, at, ends, items) if items else [[] for _ in texts]
+    seen = set()
+    for key, start, end in find_short(chars, short):
+        doc = int(np.searchsorted(ends, at[start]))
+        if (doc, key) not in seen:
+            seen.add((doc, key))
+            zero = int(ends[doc - 1]) + 1 if doc else 0
+            out[doc].append((int(key), int(at[start]) - zero, int(at[end - 1]) + 1 - zero, 0))
+    return out
+
+
+def _search_long(texts: list[str], chars: np.ndarray, at: np.ndarray, ends: np.ndarray, items: Items) -> list[list[tuple]]:
     hashes = gram_hashes(chars)
     places = np.flatnonzero(items.seen[hashes >> np.uint64(42)])
     first = np.searchsorted(items.grams, hashes[places], "left")
@@ -158,7 +207,7 @@ def _search(texts: list[str], items: Items) -> list[list[tuple]]:
     return out
 
 
-def _finder(items: Items):
+def _finder(items: Items | None, short: ShortItems):
     @F.pandas_udf(FOUND)
     def find(texts: pd.Series) -> pd.Series:
         out, block, size = [], [], 0
@@ -166,30 +215,36 @@ def _finder(items: Items):
             block.append(text)
             size += len(text)
             if size >= TEXT_BLOCK:
-                out += _search(block, items)
+                out += _search(block, items, short)
                 block, size = [], 0
-        return pd.Series(out + (_search(block, items) if block else []), index=texts.index, dtype=object)
+        return pd.Series(out + (_search(block, items, short) if block else []), index=texts.index, dtype=object)
     return find
 
 
 def mark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", max_edits: float = 0.08,
-                  into: str = "passages") -> DataFrame:
+                  into: str = "passages", least_letters: int = 1) -> DataFrame:
     """Add the column ``into`` to ``docs``: the benchmark items (``item_id``, ``text``) that the text holds.
 
     An entry has ``item_id``, ``start`` and ``end`` of its best place in characters, and ``edits``.
     At most the part ``max_edits`` of an item's characters differ there. Null and empty texts hold
-    none. Items of fewer than twenty letters are too short to tell a leak from chance and are left out.
+    none. Items of fewer than twenty letters must stand there as whole words without an edit. As such
+    a phrase may well be chance, ``least_letters`` can leave items out that have fewer letters.
     """
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // ITEM_BLOCK + 1
-    marks = []
+    none = F.array().cast(FOUND)
+    marked = docs.withColumn(into, none)
+    searched = False
     for k in range(blocks):
         rows = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).select("item_id", "text").collect()
-        items = index_items([(r["item_id"], r["text"]) for r in rows if r["item_id"] is not None], max_edits)
-        if items is not None:
-            marks.append(_finder(items)(F.col(text)))
-    none = F.array().cast(FOUND)
-    return docs.withColumn(into, reduce(F.concat, marks, none) if marks else none)
+        rows = [(r["item_id"], r["text"]) for r in rows if r["item_id"] is not None]
+        items = index_items(rows, max_edits)
+        short = {n: found for n, found in index_short_items(rows).items() if n >= least_letters}
+        if items is not None or short:
+            marked = settled(marked) if searched else marked
+            marked = marked.withColumn(into, F.concat(into, _finder(items, short)(F.col(text))))
+            searched = True
+    return marked
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,14 +5,16 @@ the old shards and the capacities of the new ones, a minimum cost flow says how
 where to where; staying costs nothing and moving a byte costs one. Blocks are then chosen to carry
 the flows, and only the shards that gain or lose blocks are written anew.
 
-The block table has ``BLOCKS`` numbers for each old shard, whatever the size of the corpus, so it and
-the solution fit on Spark's driver.
+The block table has ``BLOCKS`` rows for each old shard, whatever the size of the corpus, so it and
+the solution fit on Spark's driver: half a million rows for a thousand shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from heapq import heapify, heapreplace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,64 +22,53 @@ from rill.llm.tables import read_table, text_or_empty
 from rill.session import new_work_dir
 
 BLOCKS = 512
-Cost = Callable[[int, int], int]
 
 
-def minimum_cost_flow(supply: Sequence[int], capacity: Sequence[int], cost: Cost) -> dict[tuple[int, int], int]:
-    """Bytes to send from each supply to each capacity at the least total cost.
+def minimum_cost_flow(supply: Sequence[int], capacity: Sequence[int]) -> dict[tuple[int, int], int]:
+    """Bytes to send from each supply to each capacity so that the fewest leave their place.
 
-    Successive cheapest augmenting paths. The capacities must hold the supplies together.
+    Staying costs nothing and any move costs one for each byte. So the cheapest paths are those that
+    stay; once they are full, every path from a surplus to free room costs the same, and none that
+    takes bytes back is cheaper. The flow is found in one pass over the shards. The capacities must
+    hold the supplies together.
     """
-    n, m = len(supply), len(capacity)
-    left, room = list(supply), list(capacity)
-    flow: dict[tuple[int, int], int] = {}
-    while any(left):
-        # Cheapest way to each node over the arcs i -> n + j and, where bytes flow, back again.
-        far = [0 if left[i] else None for i in range(n)] + [None] * m
-        via: list[int | None] = [None] * (n + m)
-        changed = True
-        while changed:
-            changed = False
-            for i in range(n):
-                for j in range(m):
-                    for a, b, price in ((i, n + j, cost(i, j)), (n + j, i, -cost(i, j))):
-                        open_arc = a == i or flow.get((i, j), 0) > 0
-                        if open_arc and far[a] is not None and (far[b] is None or far[a] + price < far[b]):
-                            far[b], via[b], changed = far[a] + price, a, True
-        end = min((n + j for j in range(m) if room[j] and far[n + j] is not None), key=lambda v: far[v])
-        path = [end]
-        while via[path[-1]] is not None:
-            path.append(via[path[-1]])
-        path.reverse()
-        steps = list(zip(path, path[1:]))
-        amount = min([left[path[0]], room[end - n], *(flow[b, a - n] for a, b in steps if a >= n)])
-        for a, b in steps:
-            pair, sign = ((a, b - n), 1) if a < n else ((b, a - n), -1)
-            flow[pair] = flow.get(pair, 0) + sign * amount
-        left[path[0]] -= amount
-        room[end - n] -= amount
-    return {pair: amount for pair, amount in flow.items() if amount}
+    flow = {(i, i): min(pair) for i, pair in enumerate(zip(supply, capacity)) if min(pair)}
+    room = [(j, size - flow.get((j, j), 0)) for j, size in enumerate(capacity) if size > flow.get((j, j), 0)]
+    for i, size in enumerate(supply):
+        left = size - flow.get((i, i), 0)
+        while left:
+            j, free = room.pop()
+            flow[i, j] = min(left, free)
+            left -= flow[i, j]
+            if free > flow[i, j]:
+                room.append((j, free - flow[i, j]))
+    return flow
 
 
 def choose_blocks(blocks: dict[tuple[int, int], int], capacity: Sequence[int], olds: int) -> dict[tuple[int, int], int]:
     """The new shard of each (old shard, block): its own shard as far as the flow keeps it there,
     then the largest blocks first to where most of the flow or, in the end, most room is left."""
-    supply = [sum(size for (old, _), size in blocks.items() if old == i) for i in range(olds)]
-    flow = minimum_cost_flow(supply, capacity, lambda i, j: int(i != j))
-    room, target = list(capacity), {}
-    rest = []
+    supply = [0] * olds
+    for (old, _), size in blocks.items():
+        supply[old] += size
+    ways: list[dict[int, int]] = [{} for _ in range(olds)]
+    for (i, j), size in minimum_cost_flow(supply, capacity).items():
+        ways[i][j] = size
+    room, target, rest = list(capacity), {}, []
     for (old, block), size in sorted(blocks.items(), key=lambda x: (-x[1], x[0])):
-        ways = [j for j in range(len(capacity)) if flow.get((old, j), 0) >= size]
-        if not ways:
+        flow = ways[old]
+        to = old if flow.get(old, 0) >= size else max(flow, key=lambda j: (flow[j], -j), default=None)
+        if to is None or flow[to] < size:
             rest.append((old, block, size))
             continue
-        to = old if old in ways else max(ways, key=lambda j: (flow[old, j], -j))
-        flow[old, to] -= size
+        flow[to] -= size
         room[to] -= size
         target[old, block] = to
+    free = [(-size, j) for j, size in enumerate(room)]
+    heapify(free)
     for old, block, size in rest:
-        to = max(range(len(capacity)), key=lambda j: (room[j], j == old, -j))
-        room[to] -= size
+        taken, to = free[0]
+        heapreplace(free, (taken + size, to))
         target[old, block] = to
     return target
 
@@ -91,7 +82,8 @@ def reshard(docs: DataFrame, old_shard: Column, olds: int, shares: Sequence[int]
     """Place ``docs`` in new shards, with the sizes in proportion to ``shares``, and return them
     with the column ``shard``.
 
-    ``old_shard`` is the shard from 0 to ``olds`` - 1 that holds a document now. Shards that change
+    ``old_shard`` is the shard from 0 to ``olds`` - 1 that holds a document now (null: 0). Documents of
+    equal or null ``doc_id`` in one shard stay together. Shards that change
     are written under ``path`` as ``shard=<n>`` folders and read from there; the others are read where
     they lie. A column named ``shard`` in ``docs`` is replaced. Sizes come within one block of the shares.
     """
@@ -104,8 +96,11 @@ def reshard(docs: DataFrame, old_shard: Column, olds: int, shares: Sequence[int]
     bounds = [total * sum(shares[:k]) // sum(shares) for k in range(len(shares) + 1)]
     target = choose_blocks(sizes, [b - a for a, b in zip(bounds, bounds[1:])], olds)
     affected = {shard for (was, _), to in target.items() if was != to for shard in (was, to)}
-    table = F.array(*(F.lit(target.get((i, b), 0)) for i in range(olds) for b in range(BLOCKS)))
-    placed = docs.withColumn("shard", F.get(table, old * BLOCKS + block))
+    # An Arrow table becomes a local relation of known size, which Spark broadcasts while it is small.
+    table = docs.sparkSession.createDataFrame(pa.table({
+        "place": pa.array([i * BLOCKS + b for i, b in target], pa.int64()), "to": pa.array(target.values(), pa.int32())}))
+    keyed = docs.withColumn("shard", old.cast("long") * BLOCKS + block)
+    placed = keyed.join(table, keyed["shard"] == table["place"]).select(*(keyed[f"`{c}`"] for c in docs.columns), table["to"].alias("shard"))
     if not affected:
         return placed
     moved = placed.filter(F.col("shard").isin(*affected))
