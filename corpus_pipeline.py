@@ -31,8 +31,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    marked = decontaminate.mark_passages(docs, read_table(spark, sf_dir, "benchmark"), into="_passages")
+    """Drop documents that hold an item of the benchmark. Items of fewer than twenty letters, such as a
+    bare answer, stand in many clean texts and are no reason to drop one."""
+    marked = decontaminate.mark_passages(docs, read_table(spark, sf_dir, "benchmark"), into="_passages", least_letters=20)
     return marked.filter(F.size("_passages") == 0).select(docs.columns)
 
 
