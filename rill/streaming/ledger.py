@@ -31,17 +31,25 @@ def _with_reach(rows: DataFrame, at: str, end: str) -> DataFrame:
     return rows.join(blocks.select(*PLACE, "_block", F.max("_end").over(earlier).alias("_reach")), [*PLACE, "_block"])
 
 
-def mark_seen(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Distinct records with ``_received``, how often each came, and ``_seen``, whether a range holds its offset."""
-    others = [c for c in records.columns if c not in RECORD_KEY]
-    counted = (records.groupBy(*RECORD_KEY).agg(F.first(F.struct(*others)).alias("_rest"), F.count("*").alias("_received")))
+def seen_offsets(offsets: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Those of the distinct ``offsets`` that lie in one of the ranges."""
+    # While nothing was seen, this join tells Spark that there is nothing to compute.
+    offsets = offsets.join(ranges.select(*PLACE).distinct(), PLACE, "left_semi")
     known = ranges.select(*PLACE, F.col("first_offset").alias("offset"), F.col("last_offset").alias("_last"))
-    rows = _with_reach(counted.unionByName(known, allowMissingColumns=True), "offset", "_last")
-    until = Window.partitionBy(*PLACE, "_block").orderBy("offset", F.col("_received").isNotNull()).rowsBetween(
+    rows = _with_reach(offsets.unionByName(known, allowMissingColumns=True), "offset", "_last")
+    until = Window.partitionBy(*PLACE, "_block").orderBy("offset", F.col("_last").isNull()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    seen = F.coalesce(F.col("offset") <= F.greatest(F.max("_last").over(until), "_reach"), F.lit(False))
-    return (rows.withColumn("_seen", seen).filter("_received is not null")
-            .select(*RECORD_KEY, "_rest.*", "_received", "_seen").select(*records.columns, "_received", "_seen"))
+    return (rows.withColumn("_until", F.greatest(F.max("_last").over(until), "_reach"))
+            .filter("_last is null and offset <= _until").select(*RECORD_KEY))
+
+
+def unbroken_runs(offsets: DataFrame) -> DataFrame:
+    """Distinct ``offsets`` with ``n_copies`` as ranges, none of which reaches beyond a block."""
+    block = F.floor(F.col("offset") / BLOCK)
+    place = F.row_number().over(Window.partitionBy(*PLACE, "_block").orderBy("offset"))
+    return (offsets.withColumn("_block", block).withColumn("_run", F.col("offset") - place).groupBy(*PLACE, "_block", "_run")
+            .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.sum("n_copies").alias("n_copies"))
+            .drop("_block", "_run"))
 
 
 def merged_ranges(ranges: DataFrame) -> DataFrame:
@@ -69,15 +77,21 @@ class OffsetLedger:
     def pass_on(self, records: DataFrame, batch_id: int, handle: Callable[[DataFrame, int], None]) -> None:
         """Give ``handle`` the records of a micro-batch that none before it had, then enter them."""
         known = self.state.before(batch_id)
-        marked = mark_seen(records, known).persist()
+        others = [c for c in records.columns if c not in RECORD_KEY]
+        distinct = (records.groupBy(*RECORD_KEY).agg(F.first(F.struct(*others)).alias("_rest"), F.count("*").alias("_received"))
+                    .select(*RECORD_KEY, "_rest.*", "_received").persist())
+        seen = seen_offsets(distinct.select(*RECORD_KEY), known).persist()
+        copies = F.col("_received") - F.when(F.col("_seen"), 0).otherwise(1)
+        received = distinct.join(seen.withColumn("_seen", F.lit(True)), RECORD_KEY, "left").select(*RECORD_KEY, copies.alias("n_copies"))
+        # Merging reads the ranges several times.
+        ranges = known.unionByName(unbroken_runs(received)).persist()
         try:
-            handle(marked.filter("not _seen").drop("_received", "_seen"), batch_id)
-            offset = F.col("offset")
-            received = marked.select(*PLACE, offset.alias("first_offset"), offset.alias("last_offset"),
-                                     (F.col("_received") - F.when(F.col("_seen"), 0).otherwise(1)).alias("n_copies"))
-            self.state.write(merged_ranges(known.unionByName(received)), batch_id)
+            handle(distinct.join(seen, RECORD_KEY, "left_anti").select(*records.columns), batch_id)
+            self.state.write(merged_ranges(ranges), batch_id)
         finally:
-            marked.unpersist()
+            ranges.unpersist()
+            seen.unpersist()
+            distinct.unpersist()
 
     def ranges(self) -> DataFrame:
         """The unbroken ranges of offsets seen so far, with the number of copies received in each."""

@@ -25,7 +25,8 @@ class StateTable:
     def before(self, batch_id: int) -> DataFrame:
         """What the micro-batch before ``batch_id`` left; no rows for the first one."""
         if batch_id == 0:
-            return self.spark.createDataFrame([], self.schema)
+            # The filter lets Spark see that there are no rows, and leave out what depends on them.
+            return self.spark.createDataFrame([], self.schema).filter(F.lit(False))
         return self._read(f"{self.root}/{(batch_id - 1) % 2}").filter(F.col("as_of") == batch_id - 1).drop("as_of")
 
     def write(self, table: DataFrame, batch_id: int) -> None:
