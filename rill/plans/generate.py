@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rill.functions.text import decode_utf8, hashed_term_counts, tokenize
@@ -43,8 +43,11 @@ def generate_point_files(spark: SparkSession, sf_dir: str, n_batches: int = 101,
     gen.write_batches(points.withColumn("batch", F.format_string("batch-%08d", "batch")), root, single_files=True)
     back = gen.read_batches_text(spark, root)
     labels = points.select("role", F.format_string("batch-%08d", "batch").alias("batch"), "label", "value")
-    # Each line is unique within its batch and role, so the label joins back exactly.
-    joined = back.join(labels.dropDuplicates(["role", "batch", "value"]), ["role", "batch", "value"])
+    # Equal lines of several specs can't be told apart in a file, so each takes one of their labels.
+    line = ["role", "batch", "value"]
+    nth = F.row_number().over(Window.partitionBy(*line).orderBy("label"))
+    back = back.withColumn("nth", F.row_number().over(Window.partitionBy(*line).orderBy(F.lit(0))))
+    joined = back.join(labels.withColumn("nth", nth), [*line, "nth"])
     return joined.select("role", F.regexp_extract("batch", r"(\d+)$", 1).cast("int").alias("batch"),
                          "label", "value")
 

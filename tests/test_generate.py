@@ -52,3 +52,12 @@ def test_random_centers_are_seeded_normals(spark):
     var = sum((x - mean) ** 2 for x in xs) / len(xs)
     assert abs(mean) < 0.15 and 0.8 < var < 1.2
     assert {r.weight for r in random_centers(spark, 4, 3, 0.5, seed=1).collect()} == {0.5}
+
+
+def test_equal_points_of_two_specs_keep_both_labels(spark, scratch):
+    from rill.plans.generate import generate_point_files
+    specs = [(k, k, [1.0, 2.0, 3.0], 0.0, 2 + k) for k in (0, 1)]
+    spark.createDataFrame(specs, "spec_id int, label int, origin array<double>, deviation double, per_batch int").write.parquet(
+        f"{scratch}/cluster_specs.parquet")
+    counts = generate_point_files(spark, scratch, 2).groupBy("role", "batch", "label").count().collect()
+    assert sorted(map(tuple, counts)) == [(role, b, k, 2 + k) for role in ("test", "training") for b in (0, 1) for k in (0, 1)]
