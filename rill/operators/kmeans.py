@@ -18,8 +18,12 @@ Update rule for one batch with decay ``a``:
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +35,11 @@ SPLIT_PERTURBATION = 1e-14
 
 STATE_SCHEMA = "cluster int, center array<double>, weight double"
 
+#: The most points that one task of ``fold_batches`` takes, about.
+POINTS_PER_TASK = 250_000
+
+Stats = dict[int, tuple[int, list[float]]]
+
 
 @dataclass(frozen=True)
 class KMeansModel:
@@ -140,3 +149,117 @@ def update_from_batch(model: KMeansModel, points: DataFrame, decay: float = 0.0,
                       time_unit: str = "batches", col: str = "features") -> KMeansModel:
     """One online k-means step on a bounded batch of points."""
     return update(model, batch_stats(points, model, col), decay, time_unit)
+
+
+def plan_parts(sizes: list[int], most: int) -> list[tuple[range, range]]:
+    """The steps of a fold as (batches, partitions), in order.
+
+    A step is a run of whole batches of up to ``most`` points in one partition, or one larger batch in several.
+    """
+    steps: list[tuple[range, range]] = []
+    first = part = held = 0
+    for batch, size in enumerate(sizes):
+        if batch > first and held + size > most:
+            steps.append((range(first, batch), range(part, part + 1)))
+            first, part, held = batch, part + 1, 0
+        held += size
+        if held > most:
+            steps.append((range(first, batch + 1), range(part, part + -(-size // most))))
+            first, part, held = batch + 1, steps[-1][1].stop, 0
+    if first < len(sizes):
+        steps.append((range(first, len(sizes)), range(part, part + 1)))
+    return steps
+
+
+def point_blocks(points: DataFrame, steps: list[tuple[range, range]], dim: int) -> RDD:
+    """``points`` (batch, features) as (partition, (batch, coordinates)), each in the partition of its step."""
+    homes = {batch: parts for batches, parts in steps for batch in batches}
+
+    def pack(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turn, rows in enumerate(tables):
+            batch = rows.column("batch").to_numpy(zero_copy_only=False)
+            coordinates = rows.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            found = np.unique(batch).tolist()
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array([homes[b][turn % len(homes[b])] for b in found], pa.int32()), "batch": pa.array(found, pa.int32()),
+                "points": pa.array([coordinates[batch == b].tobytes() for b in found], pa.binary())})
+
+    packed = points.select("batch", "features").mapInArrow(pack, "part int, batch int, points binary")
+    return packed.rdd.map(lambda r: (r.part, (r.batch, bytes(r.points)))).partitionBy(steps[-1][1].stop)
+
+
+def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Every point's squared distance to every centre, summed in order of the coordinates as ``nearest_sql`` does."""
+    distance = np.zeros((len(points), len(centers)))
+    for i in range(centers.shape[1]):
+        distance += (points[:, i, None] - centers[:, i]) ** 2
+    return distance
+
+
+def block_stats(blocks: list[bytes], model: KMeansModel) -> Stats:
+    """``batch_stats`` of packed points: the same distances, and the lowest cluster on ties."""
+    centers = np.array(model.centers)
+    counts, sums = np.zeros(len(centers), dtype=np.int64), np.zeros(centers.shape)
+    for block in blocks:
+        x = np.frombuffer(block).reshape(-1, model.dim)
+        cluster = squared_distances(x, centers).argmin(axis=1)
+        counts += np.bincount(cluster, minlength=len(centers))
+        for i in range(model.dim):
+            sums[:, i] += np.bincount(cluster, x[:, i], len(centers))
+    return {c: (int(n), s.tolist()) for c, n, s in zip(model.clusters, counts, sums) if n}
+
+
+def merge_stats(parts: list[Stats]) -> Stats:
+    merged: Stats = {}
+    for stats in parts:
+        for c, (n, sums) in stats.items():
+            m, before = merged.get(c, (0, [0.0] * len(sums)))
+            merged[c] = (m + n, [a + b for a, b in zip(before, sums)])
+    return merged
+
+
+def fold_batches(model: KMeansModel, points: DataFrame, sizes: list[int], decay: float = 0.0,
+                 time_unit: str = "batches", most: int = POINTS_PER_TASK) -> list[KMeansModel]:
+    """The model after each of a sequence of batches, as one ``update_from_batch`` after the other gives it.
+
+    ``points`` has the number of its ``batch`` beside the ``features``, and ``sizes`` the number of points of every
+    batch, or somewhat more. The points are shuffled once. Each update needs the model before it, so the steps follow
+    each other; a step takes as many small batches as one task can hold, or one large batch in parallel tasks. Only
+    models and sums per cluster reach the driver.
+    """
+    steps = plan_parts(sizes, most)
+    if not steps:
+        return []
+    context = points.sparkSession.sparkContext
+    blocks = point_blocks(points, steps, model.dim)
+    models: list[KMeansModel] = []
+    for batches, parts in steps:
+        before = models[-1] if models else model
+
+        def learn(rows, before=before, batches=batches) -> Iterator[KMeansModel]:
+            held: dict[int, list[bytes]] = {}
+            for _, (batch, block) in rows:
+                held.setdefault(batch, []).append(block)
+            for batch in batches:
+                before = update(before, block_stats(held.get(batch, []), before), decay, time_unit)
+                yield before
+
+        def reduce(rows, before=before) -> Iterator[Stats]:
+            yield merge_stats([block_stats([block], before) for _, (_, block) in rows])
+
+        if len(parts) == 1:
+            models += context.runJob(blocks, learn, list(parts))
+        else:
+            models.append(update(before, merge_stats(context.runJob(blocks, reduce, list(parts))), decay, time_unit))
+    return models
+
+
+def label_by_file(points: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``best``, a struct of distance, cluster and center, to points whose ``features`` are not null.
+
+    ``models`` has the rows of one model for each ``file``; the lowest cluster wins ties.
+    """
+    by_file = models.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("cluster", "center"))).alias("_model"))
+    return points.join(by_file, "file").withColumn("best", F.when(F.col("features").isNotNull(), F.expr(
+        "array_min(transform(_model, m -> named_struct('distance', aggregate(zip_with(features, m.center, "
+        "(a, b) -> (a - b) * (a - b)), 0D, (s, x) -> s + x), 'cluster', m.cluster, 'center', m.center)))"))).drop("_model")

@@ -1,29 +1,23 @@
 """Online k-means over two file streams in the order in which their files arrive.
 
 A training file updates the model, a test file is labelled with the model as it stands at that moment, whether or
-not training data came with it. A micro-batch may hold any number of files. Its training points are written once,
-apart for each file; the updates then read one file each. All test lines are labelled in one pass, with a table
-that has the model of every test file.
+not training data came with it. A micro-batch may hold any number of files. Its training points are shuffled once,
+so that the updates, which follow each other, each find the points of their files together. All test lines are
+labelled in one pass, with a table that has the model of every test file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rill.functions.records import with_labeled_point, with_vector
-from rill.operators.kmeans import KMeansModel, model_from_df, update_from_batch
-from rill.operators.points import where_parsed
+from rill.operators.kmeans import KMeansModel, fold_batches, label_by_file, model_from_df
 from rill.sources.files import number_lines, stream_lines
 from rill.streaming.runner import batch_path, read_batches, run_available, up_to, write_batch
 
 MODELS = "place int, role string, file string, cluster int, center array<double>, weight double"
 LABELLED = "file string, line int, label double, cluster int, center array<double>, error string"
-POINTS = "features array<double>"
-
-#: The nearest of the centres in a column, the lowest cluster on ties.
-NEAREST = ("array_min(transform(model, m -> named_struct('distance', aggregate(zip_with(features, m.center, (a, b) -> (a - b) * (a - b)), "
-           "0D, (s, x) -> s + x), 'cluster', m.cluster, 'center', m.center)))")
 
 
 class ArrivalModels:
@@ -47,10 +41,30 @@ class ArrivalModels:
         return self.spark.read.schema(MODELS).parquet(batch_path(self.root, batch_id))
 
 
-def arrival_order(lines: DataFrame) -> list[tuple[str, str]]:
-    """(role, file) of a micro-batch by time, then name, training before test."""
-    files = lines.groupBy("role", "file").agg(F.min("file_time").alias("time")).collect()
-    return [(r.role, r.file) for r in sorted(files, key=lambda r: (r.time, r.file, r.role != "training"))]
+def arrived_files(lines: DataFrame) -> list[Row]:
+    """(role, file, time, n) of a micro-batch by time, then name, training before test; ``n`` counts the lines."""
+    files = lines.groupBy("role", "file").agg(F.min("file_time").alias("time"), F.count("*").alias("n")).collect()
+    return sorted(files, key=lambda r: (r.time, r.file, r.role != "training"))
+
+
+def learn_files(lines: DataFrame, files: list[Row], model: KMeansModel, decay: float, time_unit: str, dim: int,
+                rejected: str | None = None) -> list[KMeansModel]:
+    """The model after each of the training ``files`` of a micro-batch, one update per file in the order given.
+
+    The lines that are no vectors are written to the folder ``rejected``, if given, with their error.
+    """
+    spark = lines.sparkSession
+    places = spark.createDataFrame([(r.file, i) for i, r in enumerate(files)], "file string, batch int")
+    parsed = with_vector(lines.filter("role = 'training'").select("file", "value"), "value", dim).select(
+        "file", "features", "error", F.when(F.col("error").isNotNull(), F.col("value")).alias("value")).persist()
+    try:
+        points = parsed.filter("error is null").join(F.broadcast(places), "file")
+        models = fold_batches(model, points, [r.n for r in files], decay, time_unit)
+        if rejected:
+            parsed.filter("error is not null").select("file", "value", "error").write.mode("overwrite").parquet(rejected)
+    finally:
+        parsed.unpersist()
+    return models
 
 
 def follow_arrivals(spark: SparkSession, train_dir: str, test_dir: str, initial: KMeansModel, root: str,
@@ -70,25 +84,16 @@ def follow_arrivals(spark: SparkSession, train_dir: str, test_dir: str, initial:
     test = stream_lines(spark, test_dir, max_files).withColumn("role", F.lit("test"))
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        order = arrival_order(lines)
-        parsed = with_vector(lines.filter("role = 'training'").select("file", "value"), "value", dim)
-        points = batch_path(f"{root}/points", batch_id)
-        # Rebalancing gathers a file's points into few parts and splits files that are large.
-        (where_parsed(parsed, ["features", "error"], ok=True).select("file", "features").hint("rebalance", "file")
-         .write.mode("overwrite").partitionBy("file").parquet(points))
-        write_batch(where_parsed(parsed, ["features", "error"], ok=False).select("file", "value", "error"), f"{root}/rejected", batch_id)
-        filled = {r.file for r in spark.read.schema("features array<double>, file string").parquet(points).select("file").distinct().collect()}
-        model, models = store.before(batch_id), []
-        for place, (role, file) in enumerate(order):
-            if role == "training":
-                batch = (spark.read.schema(POINTS).parquet(f"{points}/file={file}") if file in filled
-                         else spark.createDataFrame([], POINTS))
-                model = update_from_batch(model, batch, decay, time_unit)
-            models.append((place, role, file, model))
-        by_file = (store.write(models, batch_id).filter("role = 'test'").groupBy("file")
-                   .agg(F.sort_array(F.collect_list(F.struct("cluster", "center"))).alias("model")))
-        tests = with_labeled_point(number_lines(lines.filter("role = 'test'")), "value", dim).join(by_file, "file")
-        best = tests.withColumn("best", F.when(F.col("error").isNull(), F.expr(NEAREST)))
+        files = arrived_files(lines)
+        model = store.before(batch_id)
+        learned = iter(learn_files(lines, [r for r in files if r.role == "training"], model, decay, time_unit, dim,
+                                   batch_path(f"{root}/rejected", batch_id)))
+        models = []
+        for place, r in enumerate(files):
+            model = next(learned) if r.role == "training" else model
+            models.append((place, r.role, r.file, model))
+        tests = with_labeled_point(number_lines(lines.filter("role = 'test'")), "value", dim)
+        best = label_by_file(tests, store.write(models, batch_id).filter("role = 'test'"))
         write_batch(best.select("file", "line", "label", "best.cluster", "best.center", "error"), f"{root}/labelled", batch_id)
 
     run_available(train.unionByName(test).writeStream.foreachBatch(up_to(handle, batches))

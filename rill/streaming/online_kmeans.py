@@ -1,187 +1,132 @@
-"""Online k-means on file streams, with the model state kept per micro-batch.
+"""Online k-means on file streams, with the model state kept after every training file.
 
 The model is global (k centres), so a keyed state operator would send every point to one task.
-Instead each micro-batch is handled in ``foreachBatch``:
+Each training file is one batch of the algorithm. A micro-batch of the stream may hold many files
+and is handled in ``foreachBatch``:
 
-1. read the state written by batch n - 1 (or the initial model for batch 0);
-2. for each file of the batch, in (modification time, name) order, reduce its valid training
-   points to k rows of counts and sums and apply the update on the driver;
-3. with the updated model, label the batch's test points of the same file (a projection);
-4. write the predictions to ``<out>/batch_id=n`` and the state to ``<state>/batch_id=n``, each
+1. read the state that the micro-batches before it left (or take the initial model);
+2. take its files in (modification time, name) order and update the model with one after the other;
+3. label each test file with the model after the training file of its name, all in one pass;
+4. write the predictions to ``<out>/batch_id=n`` and the states to ``<state>/batch_id=n``, each
    with overwrite.
 
-A replayed batch reads the same previous state and rewrites the same folders, so a restart from
-the checkpoint neither loses nor doubles an update. A state folder is visible only once its write
-has committed, so readers never see a partial state.
+A replayed micro-batch reads the same previous state and rewrites the same folders, so a restart
+from the checkpoint neither loses nor doubles an update. A micro-batch reads only the states of
+those before it, which are complete.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from rill.functions.records import with_labeled_point, with_vector
-from rill.operators.kmeans import KMeansModel, assign, model_from_df, update
+from rill.functions.records import with_labeled_point
+from rill.operators.kmeans import KMeansModel, label_by_file, model_from_df
 from rill.sources.files import number_lines, stream_lines
-from rill.streaming.runner import batch_path, read_batches, run_available, write_batch
+from rill.streaming.arrivals import arrived_files, learn_files
+from rill.streaming.runner import read_batches, run_available, write_batch
 
-STATE_COLUMNS = "cluster int, center array<double>, weight double, file string"
+STATE_COLUMNS = "place bigint, file string, cluster int, center array<double>, weight double"
+LABELLED = "file string, line int, label double, cluster int, error string, batch_id bigint"
 
 
 class KMeansStateStore:
-    """Model states keyed by micro-batch id under one folder."""
+    """The model after each training file, numbered from 0, in one folder per micro-batch."""
 
     def __init__(self, spark: SparkSession, root: str, initial: KMeansModel):
         self.spark = spark
         self.root = root.rstrip("/")
         self.initial = initial
-        self._last: tuple[int, KMeansModel] | None = None
-
-    def before(self, batch_id: int) -> KMeansModel:
-        """The state after batch ``batch_id - 1``; the newest earlier one if that is missing.
-
-        The state this store wrote last is kept in memory, so storage is read only after a
-        restart (or when batches were skipped).
-        """
-        if batch_id == 0:
-            return self.initial
-        if self._last is not None and self._last[0] == batch_id - 1:
-            return self._last[1]
-        try:
-            return model_from_df(self.spark.read.schema(STATE_COLUMNS).parquet(
-                batch_path(self.root, batch_id - 1)))
-        except AnalysisException:
-            pass
-        try:
-            states = self.spark.read.parquet(self.root).filter(F.col("batch_id") < batch_id)
-        except AnalysisException:
-            return self.initial
-        newest = states.agg(F.max("batch_id")).first()[0]
-        if newest is None:
-            return self.initial
-        return model_from_df(states.filter(F.col("batch_id") == newest))
-
-    def write(self, batch_id: int, model: KMeansModel, files: list[str]) -> None:
-        label = ",".join(files)
-        df = model.to_df(self.spark).withColumn("file", F.lit(label))
-        write_batch(df.coalesce(1), self.root, batch_id)
-        self._last = (batch_id, model)
-
-    def after_file(self, name: str, batch_id: int) -> KMeansModel | None:
-        """The state recorded before micro-batch ``batch_id`` for the training file ``name``, if any."""
+
+    def earlier(self, batch_id: int) -> DataFrame:
+        """The states that the micro-batches before ``batch_id`` left."""
         try:
-            states = self.read_all()
+            return read_batches(self.spark, self.root, f"{STATE_COLUMNS}, batch_id bigint").filter(F.col("batch_id") < batch_id)
         except AnalysisException:
-            return None
-        own = (states.filter((F.col("batch_id") < batch_id) & F.array_contains(F.split("file", ","), name)))
-        newest = own.agg(F.max("batch_id")).first()[0]
-        return None if newest is None else model_from_df(own.filter(F.col("batch_id") == newest))
-
-    def read_all(self) -> DataFrame:
-        states = self.spark.read.parquet(self.root)
-        return states.select(F.col("batch_id").cast("long"), "file", "cluster", "center", "weight")
+            return self.spark.createDataFrame([], f"{STATE_COLUMNS}, batch_id bigint")
 
+    def before(self, batch_id: int) -> tuple[int, KMeansModel]:
+        """The number of files learned before micro-batch ``batch_id``, and the model after them."""
+        states = self.earlier(batch_id)
+        last = states.agg(F.max("place")).first()[0]
+        return (0, self.initial) if last is None else (last + 1, model_from_df(states.filter(F.col("place") == last)))
 
-def _file_stats(lines: DataFrame, model: KMeansModel, dim: int,
-                only: str | None = None) -> list[tuple[str, dict[int, tuple[int, list[float]]]]]:
-    """Files of a micro-batch in (modification time, name) order with their k-means statistics.
+    def write(self, batch_id: int, place: int, states: list[tuple[str, KMeansModel]]) -> None:
+        """Keep the states of a micro-batch; its first file has the number ``place``."""
+        rows = [(place + i, file, *row) for i, (file, model) in enumerate(states) for row in model.rows()]
+        write_batch(self.spark.createDataFrame(rows, STATE_COLUMNS).coalesce(1), self.root, batch_id)
 
-    One aggregation by (file, cluster) over the raw lines gives both the schedule (files with
-    no valid point included) and the counts and sums of the valid points under ``model``.
-    """
-    if only is not None:
-        lines = lines.filter(F.col("file") == only)
-    pts = with_vector(lines.select("file", "file_time", "value"), "value", dim).select(
-        "file", "file_time", "features")
-    pts = assign(pts, model).withColumn("cluster", F.when(F.col("features").isNotNull(), F.col("cluster")))
-    aggs = [F.min("file_time").alias("t"), F.count("features").alias("n")]
-    aggs += [F.sum(F.col("features")[i]).alias(f"s{i}") for i in range(dim)]
-    rows = pts.groupBy("file", "cluster").agg(*aggs).collect()
-    times: dict[str, object] = {}
-    stats: dict[str, dict[int, tuple[int, list[float]]]] = {}
-    for r in rows:
-        times[r.file] = min(times.get(r.file, r.t), r.t)
-        per_file = stats.setdefault(r.file, {})
-        if r.cluster is not None:
-            per_file[int(r.cluster)] = (int(r.n), [float(r[f"s{i}"]) for i in range(dim)])
-    order = sorted(times, key=lambda f: (times[f], f))
-    return [(f, stats[f]) for f in order]
-
-
-def _train_files(lines: DataFrame, model: KMeansModel, dim: int, decay: float,
-                 time_unit: str, on_file=None) -> tuple[KMeansModel, list[str]]:
-    """Apply one update per file of the batch, in order; returns the model and the files.
-
-    The first file's statistics come from the schedule job; a later file of the same batch is
-    reduced again under the model its predecessors produced.
-    """
-    schedule = _file_stats(lines, model, dim)
-    files = [f for f, _ in schedule]
-    for pos, (name, stats) in enumerate(schedule):
-        if pos > 0:
-            stats = _file_stats(lines, model, dim, only=name)[0][1]
-        model = update(model, stats, decay, time_unit)
-        if on_file is not None:
-            on_file(name, model)
-    return model, files
+    def read_all(self) -> DataFrame:
+        """(batch_id, file, cluster, center, weight), where each training file is one batch."""
+        states = self.spark.read.schema(STATE_COLUMNS).parquet(self.root)
+        return states.select(F.col("place").alias("batch_id"), "file", "cluster", "center", "weight")
 
 
 def train_stream(spark: SparkSession, train_dir: str, initial: KMeansModel, state_dir: str,
                  checkpoint: str, decay: float = 0.0, time_unit: str = "batches", dim: int = 3,
                  max_files: int = 1) -> DataFrame:
-    """Learn from a folder of vector files, one update per file; returns the state of every batch."""
+    """Learn from a folder of vector files, one update per file; returns the state after every file.
+
+    A micro-batch takes up to ``max_files`` files. A high number saves the fixed costs of micro-batches when files
+    are many and small; the states stay the same.
+    """
     store = KMeansStateStore(spark, state_dir, initial)
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        model, files = _train_files(df, store.before(batch_id), dim, decay, time_unit)
-        store.write(batch_id, model, files)
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        place, model = store.before(batch_id)
+        files = arrived_files(lines)
+        models = learn_files(lines, files, model, decay, time_unit, dim)
+        store.write(batch_id, place, [(r.file, m) for r, m in zip(files, models)])
 
-    writer = (stream_lines(spark, train_dir, max_files).writeStream.foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    run_available(writer)
+    lines = stream_lines(spark, train_dir, max_files).withColumn("role", F.lit("training"))
+    run_available(lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
     return store.read_all()
 
 
 def train_and_predict(spark: SparkSession, train_dir: str, test_dir: str, initial: KMeansModel,
                       state_dir: str, out_dir: str, checkpoint: str, decay: float = 0.0,
-                      time_unit: str = "batches", dim: int = 3) -> DataFrame:
+                      time_unit: str = "batches", dim: int = 3, max_files: int = 1) -> DataFrame:
     """Learn from training files and label every test file with the evolving model.
 
-    Both folders are read as file streams, one file each per micro-batch, and unioned with a
-    ``role`` tag. A test file is labelled with the state after the training file of its name if
+    Both folders are read as file streams, up to ``max_files`` files each per micro-batch, and unioned
+    with a ``role`` tag. A test file is labelled with the state after the training file of its name if
     that one has arrived, else with the newest state. Returns (file, line, label, cluster) for
     every valid test line; the table under ``out_dir`` also has the other lines with their
     ``error``.
     """
     store = KMeansStateStore(spark, state_dir, initial)
-    train = stream_lines(spark, train_dir, max_files=1).withColumn("role", F.lit("training"))
-    test = stream_lines(spark, test_dir, max_files=1).withColumn("role", F.lit("test"))
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            arrived = df.filter(F.col("role") == "test")
-            tests = with_labeled_point(number_lines(arrived), "value", dim)
-            states: dict[str, KMeansModel] = {}
-            model, files = _train_files(df.filter(F.col("role") == "training"), store.before(batch_id),
-                                        dim, decay, time_unit, on_file=states.__setitem__)
-            labelled: list[DataFrame] = []
-            for name in sorted(r.file for r in arrived.select("file").distinct().collect()):
-                state = states.get(name) or store.after_file(name, batch_id) or model
-                nearest = F.when(F.col("error").isNull(), F.col("cluster")).alias("cluster")
-                labelled.append(assign(tests.filter(F.col("file") == name), state)
-                                .select("file", "line", "label", nearest, "error"))
-            if labelled:
-                write_batch(reduce(DataFrame.unionByName, labelled), out_dir, batch_id)
-            store.write(batch_id, model, files)
-        finally:
-            df.unpersist()
+    train = stream_lines(spark, train_dir, max_files).withColumn("role", F.lit("training"))
+    test = stream_lines(spark, test_dir, max_files).withColumn("role", F.lit("test"))
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        place, model = store.before(batch_id)
+        arrived = arrived_files(lines)
+        files = [r for r in arrived if r.role == "training"]
+        tests = [r.file for r in arrived if r.role == "test"]
+        states = [(r.file, m) for r, m in zip(files, learn_files(lines, files, model, decay, time_unit, dim))]
+        if tests:
+            known = dict(states)
+            newest = states[-1][1] if states else model
+            late = [file for file in tests if file not in known]
+            if late:
+                known |= states_of(late, batch_id)
+            rows = [(file, *row) for file in tests for row in known.get(file, newest).rows()]
+            models = spark.createDataFrame(rows, "file string, cluster int, center array<double>, weight double")
+            points = with_labeled_point(number_lines(lines.filter("role = 'test'")), "value", dim)
+            write_batch(label_by_file(points, models).select("file", "line", "label", "best.cluster", "error"), out_dir, batch_id)
+        store.write(batch_id, place, states)
+
+    def states_of(names: list[str], batch_id: int) -> dict[str, KMeansModel]:
+        """The newest state that an earlier micro-batch recorded for each training file of ``names``, if any."""
+        wanted = spark.createDataFrame([(name,) for name in names], "file string")
+        rows = store.earlier(batch_id).join(wanted, "file").orderBy("place", "cluster").collect()
+        found: dict[str, dict[int, list]] = {}
+        for r in rows:
+            found.setdefault(r.file, {}).setdefault(r.place, []).append((r.cluster, tuple(r.center), r.weight))
+        return {file: KMeansModel(*zip(*places[max(places)])) for file, places in found.items()}
 
     writer = (train.unionByName(test).writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     run_available(writer)
-    written = read_batches(spark, out_dir, "file string, line int, label double, cluster int, error string, batch_id bigint")
-    return written.filter(F.col("error").isNull()).drop("error")
+    return read_batches(spark, out_dir, LABELLED).filter(F.col("error").isNull()).drop("error")

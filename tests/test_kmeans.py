@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from rill.operators.kmeans import KMeansModel, assign, update_from_batch
+from rill.operators.kmeans import KMeansModel, assign, fold_batches, update_from_batch
 from rill.streaming.online_kmeans import train_and_predict, train_stream
 
 
@@ -174,3 +174,28 @@ def test_every_test_file_is_labelled_once_when_folders_are_out_of_step(spark, sc
     assert rows == [(f"{n}.txt", k) for n in "abc" for k in (1, 3)]
     errors = spark.read.parquet(f"{scratch}/out").filter("error is not null")
     assert {r.error for r in errors.collect()} == {"unparsable"} and errors.count() == 3
+
+
+@pytest.mark.parametrize("decay, unit", [(0.0, "batches"), (0.99, "points")])
+def test_small_and_large_batches_fold_like_single_updates(spark, decay, unit):
+    rnd = random.Random(4)
+    sizes = [9, 30, 0, 140, 12, 12]
+    rows = [(b, [rnd.choice([-5, 0, 5]) + rnd.random() for _ in range(3)]) for b, n in enumerate(sizes) for _ in range(n)]
+    points = spark.createDataFrame(rows, "batch int, features array<double>").repartition(3)
+    expected = model([[0, 0, 0], [4, 5, 5], [-5, -4, 0], [5, -5, 1]], [0.5] * 4)
+    folded = fold_batches(expected, points, sizes, decay, unit, most=50)
+    assert len(folded) == len(sizes)
+    for batch, found in enumerate(folded):
+        expected = update_from_batch(expected, points.filter(f"batch = {batch}"), decay, unit)
+        assert found.weights == pytest.approx(expected.weights)
+        for center, want in zip(found.centers, expected.centers):
+            assert center == pytest.approx(want)
+
+
+def test_many_training_files_share_a_micro_batch(spark, scratch):
+    """The cost of a file is an update, not a micro-batch of its own."""
+    write_files(f"{scratch}/train", [(f"f{k:02}.txt", [f"[{k},0,0]", f"[{k},9,9]"]) for k in range(40)])
+    states = train_stream(spark, f"{scratch}/train", model([[0, 0, 0], [0, 9, 9]], [0.5] * 2), f"{scratch}/state", f"{scratch}/ck",
+                          max_files=100)
+    assert sorted((r.batch_id, r.file, r.center[0]) for r in states.collect()) == [(k, f"f{k:02}.txt", k) for k in range(40) for _ in (0, 1)]
+    assert len([f for f in os.listdir(f"{scratch}/state") if f.startswith("batch_id=")]) == 1
