@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rill.operators import points as ops
 from rill.operators.cluster_count import compare_cluster_counts
-from rill.operators.kmeans import STATE_SCHEMA, KMeansModel, assign, model_from_df, update_from_batch
+from rill.operators.kmeans import STATE_SCHEMA, KMeansModel, assign, fold_batches, model_from_df, update_from_batch
 from rill.operators.regression import (fit_gaussian_glm, fit_least_squares, sgd_least_squares_step,
                                        squared_loss_stats)
 from rill.session import new_work_dir
@@ -87,32 +87,23 @@ def kmeans_update(spark: SparkSession, sf_dir: str, decay: float = 0.0,
 
 def file_order(points_lines: DataFrame) -> list[str]:
     """Files in (file_time, name) order: the batch schedule, one entry per file."""
-    rows = points_lines.groupBy("file").agg(F.min("file_time").alias("t")).collect()
-    return [r.file for r in sorted(rows, key=lambda r: (r.t, r.file))]
+    return [file for file, _ in file_sizes(points_lines)]
 
 
-def fold_kmeans_over_files(spark: SparkSession, sf_dir: str, decay: float, time_unit: str) -> KMeansModel:
-    """Apply the k-means update once per training file, in file order.
+def file_sizes(points_lines: DataFrame) -> list[tuple[str, int]]:
+    """Files in (file_time, name) order, with their number of lines."""
+    rows = points_lines.groupBy("file").agg(F.min("file_time").alias("t"), F.count("*").alias("n")).collect()
+    return [(r.file, r.n) for r in sorted(rows, key=lambda r: (r.t, r.file))]
 
-    The valid points are written once, partitioned by file, to the shared working folder; each
-    step then reads only its own file's partition, so the whole fold reads the data once.
-    """
+
+def fold_kmeans_over_files(spark: SparkSession, sf_dir: str, decay: float, time_unit: str) -> KMeansModel:
+    """Apply the k-means update once per training file, in file order."""
     raw = lines(spark, sf_dir, "train_points")
-    order = file_order(raw)
-    schedule = spark.createDataFrame(list(enumerate(order)), "batch int, file string")
-    path = new_work_dir(spark, "kmeans-fold")
-    valid = ops.valid_vectors(raw, DIM, keep=("file",))
-    # Rebalancing gathers a batch's points into few files and splits batches that are large.
-    batches = valid.join(schedule, "file").select("batch", "features").hint("rebalance", "batch")
-    batches.write.partitionBy("batch").parquet(path)
-    present = {r.batch for r in spark.read.parquet(path).select("batch").distinct().collect()}
-    model = start_model(spark, sf_dir)
-    empty = spark.createDataFrame([], "features array<double>")
-    for batch in range(len(order)):
-        points = (spark.read.schema("features array<double>").parquet(f"{path}/batch={batch}")
-                  if batch in present else empty)
-        model = update_from_batch(model, points, decay, time_unit)
-    return model
+    files = file_sizes(table(spark, sf_dir, "train_points"))
+    schedule = spark.createDataFrame([(i, file) for i, (file, _) in enumerate(files)], "batch int, file string")
+    points = ops.valid_vectors(raw, DIM, keep=("file",)).join(F.broadcast(schedule), "file")
+    start = start_model(spark, sf_dir)
+    return [start, *fold_batches(start, points, [n for _, n in files], decay, time_unit)][-1]
 
 
 def kmeans_decay_batches(spark: SparkSession, sf_dir: str, decay: float = 0.5) -> DataFrame:
