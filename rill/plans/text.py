@@ -17,7 +17,10 @@ from rill.operators import classify
 from rill.operators.messages import training_snapshot, usable_labeled_docs
 from rill.operators.validation import held_out_scores, ranking_quality
 from rill.session import new_work_dir
-from rill.sources.files import spread, table
+from rill.sources.files import in_parts, spread, table
+
+#: Training rows of a random forest in one partition. The fit keeps every row with one number per bucket, about 4 KB.
+FOREST_ROWS = 20_000
 
 
 def training_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -188,7 +191,7 @@ def refit_saved_pipeline(spark: SparkSession, sf_dir: str, topic: str = "topic-1
 
 def random_forest_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score ``test_docs`` with a text pipeline ending in a random forest."""
-    model = classify.fit(training_docs(spark, sf_dir), classify.forest_pipeline())
+    model = classify.fit(in_parts(training_docs(spark, sf_dir), FOREST_ROWS), classify.forest_pipeline())
     return classify.class_one(classify.score(model, scoring_docs(spark, sf_dir)), ["id"])
 
 

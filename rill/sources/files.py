@@ -32,6 +32,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def in_parts(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` in at least as many partitions as it takes to hold about ``rows`` rows each.
+
+    For work that keeps a partition in memory in a far larger form than it is stored in.
+    """
+    parts = -(-df.count() // rows)
+    return df.repartition(parts) if df.rdd.getNumPartitions() < parts else df
+
+
 def _with_source_columns(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("value"),

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from rill.sources.files import number_lines, read_lines
+from rill.sources.files import in_parts, number_lines, read_lines
 from rill.streaming.files import batch_report, lines_to_table, preview
 from rill.streaming.sgd import train_linear_stream
 
@@ -39,6 +39,12 @@ def test_line_numbers_across_blocks(spark, scratch):
     assert got == want
 
 
+def test_rows_are_dealt_to_bounded_partitions(spark):
+    parts = lambda n: in_parts(spark.range(n).coalesce(1), 20).rdd.glom().map(len).collect()
+    assert parts(20) == [20]
+    assert sum(parts(90)) == 90 and len(parts(90)) == 5 and max(parts(90)) < 30
+
+
 def test_restart_reads_each_file_once(spark, scratch):
     folder, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     for k in range(3):
