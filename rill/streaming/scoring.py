@@ -15,20 +15,28 @@ from pyspark.sql import functions as F
 
 from rill.operators.points import valid_labeled_points
 from rill.operators.regression import linear_prediction
-from rill.sources.files import number_lines, stream_lines
-from rill.streaming.runner import batch_writer, read_batches, run_available
+from rill.sources.files import number_lines, number_lines_of_file, stream_lines
+from rill.streaming.runner import batch_writer, read_batches, run_side_by_side
 
 
-def score_line_stream(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
+def score_line_stream(spark: SparkSession, folder: str | list[str], out_dir: str, checkpoint: str,
                       score: Callable[[DataFrame], DataFrame], schema: str,
                       max_files: int = 1) -> DataFrame:
-    """Stream a folder of point files, number the lines and apply ``score`` to each batch."""
+    """Stream a folder of point files, number the lines and apply ``score`` to each batch.
+
+    The score of a line depends on no other file. So files that are dealt over several folders are read by one stream
+    per folder, all at once, which hides the fixed cost of their micro-batches. A restart needs the same folders in
+    the same order.
+    """
+    number = number_lines_of_file if max_files == 1 else number_lines
+
     def handle(df: DataFrame, batch_id: int) -> DataFrame:
-        return score(number_lines(df))
+        return score(number(df))
 
-    writer = (stream_lines(spark, folder, max_files).writeStream
-              .foreachBatch(batch_writer(out_dir, handle)).option("checkpointLocation", checkpoint))
-    run_available(writer)
+    folders = {"": folder} if isinstance(folder, str) else {f"/stream={i}": path for i, path in enumerate(folder)}
+    run_side_by_side([stream_lines(spark, path, max_files).writeStream
+                      .foreachBatch(batch_writer(f"{out_dir}{part}", handle))
+                      .option("checkpointLocation", f"{checkpoint}{part}") for part, path in folders.items()])
     return read_batches(spark, out_dir, schema + ", batch_id bigint")
 
 

@@ -7,8 +7,9 @@ import os
 
 import pytest
 
-from rill.sources.files import in_parts, number_lines, read_lines
+from rill.sources.files import in_parts, number_lines, number_lines_of_file, read_lines
 from rill.streaming.files import batch_report, lines_to_table, preview
+from rill.streaming.scoring import linear_scorer, score_line_stream
 from rill.streaming.sgd import train_linear_stream
 
 
@@ -39,6 +40,42 @@ def test_line_numbers_across_blocks(spark, scratch):
     assert got == want
 
 
+@pytest.mark.parametrize("split", ["64", "1000000"])
+def test_lines_of_one_file_are_numbered_in_one_or_several_tasks(spark, scratch, split):
+    lines = [f"line {i}" for i in range(60)] + ["", "line 3"]
+    write(scratch, "a.txt", lines, 1_700_000_000)
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    old = {k: spark.conf.get(k) for k in keys}
+    for k, v in zip(keys, (split, "0" if split == "64" else "1000000")):
+        spark.conf.set(k, v)
+    try:
+        raw = read_lines(spark, scratch)
+        assert (raw.rdd.getNumPartitions() == 1) == (split != "64")
+        got = number_lines_of_file(raw).select("line", "value").collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert sorted(map(tuple, got)) == list(enumerate(lines, 1))
+
+
+def test_files_of_several_folders_are_scored_side_by_side(spark, scratch):
+    folders = [f"{scratch}/in{i}" for i in range(3)]
+    def add(k):
+        write(folders[k % 3], f"r{k}.txt", ["", f"({k}, [{k},1])", "junk", f"{k},2 {k}"], 1_700_000_000 + k)
+    def run():
+        scored = score_line_stream(spark, folders, f"{scratch}/out", f"{scratch}/ck", linear_scorer([2.0, 1.0], 0.5, 2),
+                                   "file string, line int, y double, prediction double")
+        assert {r.n for r in scored.groupBy("stream", "batch_id").agg({"file": "count"}).toDF("s", "b", "n").collect()} == {2}
+        return sorted((r.file, r.line, r.y, r.prediction) for r in scored.collect())
+    want = lambda n: sorted(row for k in range(n) for row in ((f"r{k}.txt", 2, k, 2.0 * k + 1.5), (f"r{k}.txt", 4, k, k + 4.5)))
+    for k in range(5):
+        add(k)
+    assert run() == want(5)
+    add(5)
+    add(6)
+    assert run() == want(7)
+
+
 def test_rows_are_dealt_to_bounded_partitions(spark):
     parts = lambda n: in_parts(spark.range(n).coalesce(1), 20).rdd.glom().map(len).collect()
     assert parts(20) == [20]
