@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rill.functions.text import WS
+from rill.functions.text import WS, WS_CHARS
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction), and an
 # optional exponent. NaN and infinities are not numbers here.
@@ -53,7 +53,7 @@ def _per_context(build):
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (the six characters of ``WS`` only)."""
-    return F.regexp_replace(c, rf"^{WS}+|{WS}+\z", "")
+    return F.trim(c, F.lit(WS_CHARS))
 
 
 def _numbers(list_text: Column) -> Column:

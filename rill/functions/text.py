@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # White space as the record formats define it: space, tab, line feed, carriage return,
 # form feed and vertical tab (a Java regex character class).
 WS = r"[ \t\n\r\f\x0B]"
+# The same six characters, for functions that take them one by one.
+WS_CHARS = " \t\n\r\f\x0B"
 
 BUCKET_COUNT_TYPE = "array<struct<bucket:int,count:double>>"
 

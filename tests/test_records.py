@@ -116,3 +116,13 @@ def test_lines_of_many_numbers_get_an_error_and_the_next_line_parses(spark):
     points = [f"(1, [{many}])", "1," + many.replace(",", " "), "1,1 2 3"]
     rows = with_labeled_point(spark.createDataFrame([(v,) for v in points], "value string"), "value", 3).collect()
     assert [r.error for r in rows] == ["wrong_dimension", "wrong_dimension", None]
+
+
+def test_only_the_six_white_space_characters_are_stripped(spark):
+    from rill.functions.records import strip_ws
+    inner = "\u00a0\u001c a \t b\u2003"
+    texts = [f" \t\n\r\f\x0B{inner}\x0B\f\r\n\t ", " \t ", "", None]
+    stripped = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", strip_ws(F.col("t")).alias("t"))
+    assert [r.t for r in stripped.orderBy("i").collect()] == [inner, "", "", None]
+    # No regular expression: a line is stripped several times while it is parsed.
+    assert "regexp_replace" not in stripped._jdf.queryExecution().toString()
