@@ -28,6 +28,10 @@ DENSE = r"^\[([^\[\]]*)\]\z"
 SPARSE = rf"^\({WS}*([0-9]+){WS}*,{WS}*\[([^\[\]]*)\]{WS}*,{WS}*\[([^\[\]]*)\]{WS}*\)\z"
 LABELED_TUPLE = rf"(?s)^\({WS}*({NUM}){WS}*,(.*)\)\z"
 LABELED_OLD = rf"^({NUM}){WS}*,{WS}*([^,\[\]()]+)\z"
+# A number as most lines hold it. It is finite whatever its digits are, so it needs no other check.
+USUAL = r"-?[0-9]{1,99}(?:\.[0-9]+)?(?:[eE]-[0-9]+)?"
+#: The largest dimension for which vectors are matched by one pattern with a part for every element.
+USUAL_DIM = 32
 # A usable text label: optional white space, sign and digits, an optional fraction, white space.
 LABEL = rf"^{WS}*([+-]?[0-9]+)(?:\.[0-9]+)?{WS}*\z"
 
@@ -73,13 +77,33 @@ def _finite(vec: Column) -> Column:
     return F.forall(vec, lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
 
 
+def _usual_numbers(text: Column, dim: int, labeled: bool) -> Column:
+    """The label, if ``labeled``, and the elements of a dense vector as texts, or null where ``text`` is not written
+    as ``[x1,...,xn]`` or ``(label, [x1,...,xn])`` with ``dim`` elements.
+
+    One match settles such lines. The parsers leave all others, good or bad, to their full checks.
+    """
+    if not 0 < dim <= USUAL_DIM:
+        return F.lit(None).cast("array<string>")
+    vector = rf"\[{','.join([USUAL] * dim)}\]"
+    form = rf"^\({USUAL}, ?{vector}\)\z" if labeled else rf"^{vector}\z"
+    return F.split(F.when(text.rlike(form), F.translate(text, "()[] ", "")), ",")
+
+
+def _doubles(texts: Column, first: int, dim: int) -> Column:
+    """``dim`` elements of ``texts`` from ``first`` on as doubles."""
+    return F.array(*[F.get(texts, F.lit(first + i)).cast("double") for i in range(min(dim, USUAL_DIM))]).cast(VECTOR_TYPE)
+
+
 @_per_context
 def _vector_stages(col: str, dim: int, features: str, error: str) -> tuple:
     """Column stages of the vector parser (see ``with_vector``)."""
     stages: list = []
     t, kind = F.col("_v_text"), F.col("_v_kind")
     size, idx, vals, dense = F.col("_v_size"), F.col("_v_idx"), F.col("_v_vals"), F.col("_v_dense")
-    stages.append({"_v_text": strip_ws(F.col(col))})
+    usual = F.col("_v_usual")
+    stages.append({"_v_usual": _usual_numbers(F.col(col), dim, labeled=False)})
+    stages.append({"_v_text": strip_ws(F.when(usual.isNull(), F.col(col)))})
     stages.append({"_v_kind": F.when(
         t.rlike(DENSE) & _all_match(F.regexp_extract(t, DENSE, 1), NUM), F.lit("dense")).when(
         t.rlike(SPARSE) & _all_match(F.regexp_extract(t, SPARSE, 2), "[0-9]+")
@@ -109,14 +133,15 @@ def _vector_stages(col: str, dim: int, features: str, error: str) -> tuple:
     stages.append({"_v_vec": F.when(kind == "dense", dense).when(
         (kind == "sparse") & F.col("_v_ok") & (size == dim), densified)})
     err = (
-        F.when(t == "", F.lit("blank"))
+        F.when(usual.isNotNull(), F.lit(None))
+        .when(t == "", F.lit("blank"))
         .when(kind.isNull(), F.lit("unparsable"))
         .when((kind == "sparse") & ~F.col("_v_ok"), F.lit("bad_sparse_vector"))
         .when(F.col("_v_n") != dim, F.lit("wrong_dimension"))
         .when(~_finite(F.col("_v_vec")), F.lit("not_finite"))
     )
-    temps = ("_v_text", "_v_kind", "_v_dense", "_v_size", "_v_idx", "_v_vals", "_v_ok", "_v_vec", "_v_n")
-    final = [F.when(err.isNull(), F.col("_v_vec")).alias(features), err.alias(error)]
+    temps = ("_v_usual", "_v_text", "_v_kind", "_v_dense", "_v_size", "_v_idx", "_v_vals", "_v_ok", "_v_vec", "_v_n")
+    final = [F.when(usual.isNotNull(), _doubles(usual, 0, dim)).when(err.isNull(), F.col("_v_vec")).alias(features), err.alias(error)]
     return tuple(stages), temps, (features, error), final
 
 
@@ -149,7 +174,9 @@ def with_vector(df: DataFrame, col: str, dim: int, features: str = "features",
 def _labeled_point_stages(col: str, dim: int, label: str, features: str, error: str) -> tuple:
     stages: list = []
     t, kind = F.col("_p_text"), F.col("_p_kind")
-    stages.append({"_p_text": strip_ws(F.col(col))})
+    usual = F.col("_p_usual")
+    stages.append({"_p_usual": _usual_numbers(F.col(col), dim, labeled=True)})
+    stages.append({"_p_text": strip_ws(F.when(usual.isNull(), F.col(col)))})
     stages.append({"_p_kind": F.when(t.rlike(LABELED_TUPLE), F.lit("tuple")).when(
         t.rlike(LABELED_OLD) & F.forall(F.split(F.regexp_extract(t, LABELED_OLD, 2), rf"{WS}+"),
                                         lambda p: p.rlike(rf"^{NUM}\z")), F.lit("old"))})
@@ -165,7 +192,8 @@ def _labeled_point_stages(col: str, dim: int, label: str, features: str, error:
     stages.append(dict(zip(("_p_tvec", "_p_terr"), inner_final)))
     lab, old = F.col("_p_label"), F.col("_p_old")
     err = (
-        F.when(t == "", F.lit("blank"))
+        F.when(usual.isNotNull(), F.lit(None))
+        .when(t == "", F.lit("blank"))
         .when(kind.isNull(), F.lit("unparsable"))
         .when(F.isnan(lab) | (F.abs(lab) == F.lit(float("inf"))), F.lit("bad_label"))
         .when(kind == "tuple", F.col("_p_terr"))
@@ -173,9 +201,10 @@ def _labeled_point_stages(col: str, dim: int, label: str, features: str, error:
         .when(~_finite(old), F.lit("not_finite"))
     )
     ok = err.isNull()
-    temps = ("_p_text", "_p_kind", "_p_label", "_p_vtext", "_p_tvec", "_p_terr", "_p_old") + inner_temps
+    temps = ("_p_usual", "_p_text", "_p_kind", "_p_label", "_p_vtext", "_p_tvec", "_p_terr", "_p_old") + inner_temps
     vec = F.when(kind == "tuple", F.col("_p_tvec")).otherwise(old)
-    final = [F.when(ok, lab).alias(label), F.when(ok, vec).alias(features), err.alias(error)]
+    final = [F.when(usual.isNotNull(), F.get(usual, F.lit(0)).cast("double")).when(ok, lab).alias(label),
+             F.when(usual.isNotNull(), _doubles(usual, 1, dim)).when(ok, vec).alias(features), err.alias(error)]
     return tuple(stages), temps, (label, features, error), final
 
 

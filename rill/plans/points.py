@@ -150,9 +150,17 @@ def _split(points: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fit_one_vs_rest(train: DataFrame):
-    """One logistic model per label. The small L2 term lets the fit of separable classes converge."""
+    """One logistic model per label. The small L2 term lets the fit of separable classes converge.
+
+    The points are parsed once for all models, and the models are fitted side by side: each iteration is short, so one
+    fit alone leaves most cores idle.
+    """
     base = LogisticRegression(featuresCol="vec", labelCol="label", maxIter=100, regParam=1e-4)
-    return OneVsRest(classifier=base, featuresCol="vec", labelCol="label").fit(train)
+    points = train.select("vec", "label").persist()
+    try:
+        return OneVsRest(classifier=base, featuresCol="vec", labelCol="label", parallelism=4).fit(points)
+    finally:
+        points.unpersist()
 
 
 def one_vs_rest_points(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,21 +8,33 @@ Spark ML models (one-vs-rest) cannot transform a streaming DataFrame, so scoring
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rill.operators.points import valid_labeled_points
+from rill.functions.records import with_labeled_point
 from rill.operators.regression import linear_prediction
 from rill.sources.files import number_lines, number_lines_of_file, stream_lines
 from rill.streaming.runner import batch_writer, read_batches, run_side_by_side
 
 
+@dataclass(frozen=True)
+class PointScorer:
+    """``score`` maps the labelled points of a batch, with ``dim`` coordinates each, to the rows to keep."""
+
+    dim: int
+    score: Callable[[DataFrame], DataFrame]
+
+
 def score_line_stream(spark: SparkSession, folder: str | list[str], out_dir: str, checkpoint: str,
-                      score: Callable[[DataFrame], DataFrame], schema: str,
+                      scorer: PointScorer, schema: str,
                       max_files: int = 1) -> DataFrame:
-    """Stream a folder of point files, number the lines and apply ``score`` to each batch.
+    """Stream a folder of point files, number the lines and score the valid points of each batch.
+
+    The lines are parsed in the stream itself, whose plan is analysed once. Analysing the parser in every micro-batch
+    would take longer than parsing a small file.
 
     The score of a line depends on no other file. So files that are dealt over several folders are read by one stream
     per folder, all at once, which hides the fixed cost of their micro-batches. A restart needs the same folders in
@@ -31,22 +43,21 @@ def score_line_stream(spark: SparkSession, folder: str | list[str], out_dir: str
     number = number_lines_of_file if max_files == 1 else number_lines
 
     def handle(df: DataFrame, batch_id: int) -> DataFrame:
-        return score(number(df))
+        return scorer.score(number(df).filter(F.col("error").isNull()))
 
     folders = {"": folder} if isinstance(folder, str) else {f"/stream={i}": path for i, path in enumerate(folder)}
-    run_side_by_side([stream_lines(spark, path, max_files).writeStream
+    run_side_by_side([with_labeled_point(stream_lines(spark, path, max_files), "value", scorer.dim).drop("value").writeStream
                       .foreachBatch(batch_writer(f"{out_dir}{part}", handle))
                       .option("checkpointLocation", f"{checkpoint}{part}") for part, path in folders.items()])
     return read_batches(spark, out_dir, schema + ", batch_id bigint")
 
 
-def linear_scorer(coefficients: list[float], intercept: float, dim: int) -> Callable[[DataFrame], DataFrame]:
-    """(file, line, y, prediction) for the valid labelled lines of a batch."""
-    def score(lines: DataFrame) -> DataFrame:
-        points = valid_labeled_points(lines, dim)
+def linear_scorer(coefficients: list[float], intercept: float, dim: int) -> PointScorer:
+    """(file, line, y, prediction) for the valid labelled points of a batch."""
+    def score(points: DataFrame) -> DataFrame:
         return points.select("file", "line", F.col("label").alias("y"),
                              linear_prediction(F.col("features"), coefficients, intercept).alias("prediction"))
-    return score
+    return PointScorer(dim, score)
 
 
 def one_vs_rest_sql(model, features: str = "features") -> str:
@@ -64,19 +75,18 @@ def one_vs_rest_sql(model, features: str = "features") -> str:
     return f"CAST(array_min(array({', '.join(cands)})).k AS DOUBLE)"
 
 
-def one_vs_rest_scorer(model, dim: int) -> Callable[[DataFrame], DataFrame]:
+def one_vs_rest_scorer(model, dim: int) -> PointScorer:
     """(file, line, label, prediction) of a one-vs-rest model for the valid labelled lines."""
     label_sql = one_vs_rest_sql(model)
 
-    def score(lines: DataFrame) -> DataFrame:
-        points = valid_labeled_points(lines, dim)
+    def score(points: DataFrame) -> DataFrame:
         return points.select("file", "line", "label", F.expr(label_sql).alias("prediction"))
-    return score
+    return PointScorer(dim, score)
 
 
-def classifier_scorer(model, dim: int) -> Callable[[DataFrame], DataFrame]:
+def classifier_scorer(model, dim: int) -> PointScorer:
     """(file, line, label, prediction) of a Spark ML classifier on vector column ``vec``."""
-    def score(lines: DataFrame) -> DataFrame:
-        points = valid_labeled_points(lines, dim).withColumn("vec", array_to_vector("features"))
-        return model.transform(points).select("file", "line", "label", "prediction")
-    return score
+    def score(points: DataFrame) -> DataFrame:
+        vectors = points.withColumn("vec", array_to_vector("features"))
+        return model.transform(vectors).select("file", "line", "label", "prediction")
+    return PointScorer(dim, score)

@@ -126,3 +126,14 @@ def test_only_the_six_white_space_characters_are_stripped(spark):
     assert [r.t for r in stripped.orderBy("i").collect()] == [inner, "", "", None]
     # No regular expression: a line is stripped several times while it is parsed.
     assert "regexp_replace" not in stripped._jdf.queryExecution().toString()
+
+
+def test_usual_lines_parse_like_the_same_numbers_with_spaces(spark):
+    numbers = ["0", "-0", "1.5", "-7.605696729532892", "2.5e-7", "1E-400", "9" * 99, "9" * 400, "1e999", "+1", ".5", "1.", "1 2", "x", ""]
+    pairs = [(f"[{a},3]", f"[ {a} , 3 ]", f"({a}, [3,{a}])", f"( {a} , [ 3 , {a} ] )") for a in numbers]
+    lines = spark.createDataFrame(pairs, "v string, v2 string, p string, p2 string").withColumn("line", F.monotonically_increasing_id())
+
+    def parsed(parse, col):
+        return [tuple(map(str, r)) for r in parse(lines, 2, col, keep=("line",)).orderBy("line").collect()]
+    assert parsed(parse_vectors, "v") == parsed(parse_vectors, "v2")
+    assert parsed(parse_labeled_points, "p") == parsed(parse_labeled_points, "p2")
