@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from rill.sources.files import in_parts, number_lines, number_lines_of_file, read_lines
+from rill.sources.files import in_parts, number_lines, number_lines_of_file, read_lines, stream_lines
+from rill.streaming import runner
 from rill.streaming.files import batch_report, lines_to_table, preview
 from rill.streaming.scoring import linear_scorer, score_line_stream
 from rill.streaming.sgd import train_linear_stream
@@ -156,3 +157,15 @@ def test_stream_writer_sinks_and_inline_rows(spark, scratch):
     run_available(write_stream(lines, "parquet", checkpoint=f"{scratch}/ck2", path=f"{scratch}/pq"))
     assert spark.read.parquet(f"{scratch}/pq").count() == 2
     run_available(write_stream(lines, "console", checkpoint=f"{scratch}/ck3", num_rows=12))
+
+
+def test_files_of_a_micro_batch_are_looked_up_in_few_tasks(spark, scratch):
+    for i in range(3):
+        with open(f"{scratch}/{i}.txt", "w") as f:
+            f.write("a\n")
+    before, seen = spark.conf.get(runner.LISTING_TASKS), []
+    lines = stream_lines(spark, scratch)
+    runner.run_available(lines.writeStream.option("checkpointLocation", f"{scratch}/checkpoint").foreachBatch(
+        lambda df, batch_id: seen.append((df.count(), int(spark.conf.get(runner.LISTING_TASKS))))))
+    assert seen == [(3, 4 * spark.sparkContext.defaultParallelism)]
+    assert spark.conf.get(runner.LISTING_TASKS) == before
