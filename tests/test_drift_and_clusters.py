@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.ml.feature import HashingTF
 
-from rill.operators.cluster_count import compare_cluster_counts
+from rill.operators.cluster_count import cluster_sums, compare_cluster_counts, pack
 from rill.operators.drift import drift_by_day
 
 
@@ -77,3 +77,17 @@ def test_few_distinct_points(spark):
     frame = spark.createDataFrame([([1.0, 1.0],), ([1.0, 1.0],), ([2.0, 1.0],)], "features array<double>").persist()
     assert [(len(c.means), c.cost, v) for c, v in compare_cluster_counts(frame, [2, 3, 4])] == [(2, 0.0, pytest.approx(2 / 3))]
     assert compare_cluster_counts(frame.limit(0), [2, 3]) == []
+
+
+def test_packed_points_give_the_sums_of_each_cluster(spark):
+    rng = random.Random(9)
+    points = [[rng.gauss(0, 5), rng.gauss(0, 5)] for _ in range(3000)]
+    blocks = pack(spark.createDataFrame([(p,) for p in points], "features array<double>").repartition(3))
+    # No point is nearest to the last centre, and ties go to the first of two equal ones.
+    centers = [[-3.0, 0.0], [3.0, 1.0], [3.0, 1.0], [900.0, 900.0]]
+    got = cluster_sums(blocks, centers)
+    assert blocks.count() < 10 and got.keys() == {0, 1}
+    for k, row in got.items():
+        mine = [p for p in points if min(range(4), key=lambda j: squares(p, [centers[j]])) == k]
+        assert row.n == len(mine) and row.s == pytest.approx(squares(centers[k], mine))
+        assert [row.x0, row.x1] == pytest.approx([sum(x) for x in zip(*mine)])
